@@ -97,9 +97,77 @@ def ewma(
     return joined.withColumn(out, result).drop("__hour", "__rn", "__sub", "__j", "__L", "__Ein")
 
 
-def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column], cols: dict[str, str]) -> DataFrame:
-    """Add the previous row's columns per key in ``order`` (``{new_name: source}``)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
+def _neighbour_in_order(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], cols: dict[str, str], bucket: Column | None, step: int
+) -> DataFrame:
+    keys = list(keys)
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        fn = F.lag if step < 0 else F.lead
+        for new, src in cols.items():
+            df = df.withColumn(new, fn(src).over(w))
+        return df
+    # Per (key, bucket) windows, then the edge row of each bucket is taken from the
+    # neighbouring non-empty bucket through a small table of one row per (key, bucket).
+    srcs = list(dict.fromkeys(cols.values()))
+    rows = df.withColumn("__bkt", bucket)
+    inner = Window.partitionBy(*keys, "__bkt").orderBy(*order)
+    asc = order if step < 0 else [o.desc() if hasattr(o, "desc") else o for o in order]
+    rows = rows.withColumn("__edge", F.row_number().over(Window.partitionBy(*keys, "__bkt").orderBy(*asc)) == 1)
+    fn = F.lag if step < 0 else F.lead
+    for new, src in cols.items():
+        rows = rows.withColumn(new, fn(src).over(inner))
+    order_struct = F.struct(*order) if step < 0 else F.struct(*order)
+    pick = F.max_by if step < 0 else F.min_by
+    edges = rows.groupBy(*keys, "__bkt").agg(pick(F.struct(*[F.col(c) for c in srcs]), order_struct).alias("__last"))
+    between = Window.partitionBy(*keys).orderBy("__bkt")
+    nb = F.lag("__last").over(between) if step < 0 else F.lead("__last").over(between)
+    edges = edges.select(*keys, "__bkt", nb.alias("__nb"))
+    out = rows.join(edges, [*keys, "__bkt"], "left")
     for new, src in cols.items():
-        df = df.withColumn(new, F.lag(src).over(w))
-    return df
+        out = out.withColumn(new, F.when(F.col("__edge"), F.col("__nb").getField(src)).otherwise(F.col(new)))
+    return out.drop("__bkt", "__edge", "__nb")
+
+
+def previous_in_order(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], cols: dict[str, str], bucket: Column | None = None
+) -> DataFrame:
+    """Add the previous row's columns per key in ``order`` (``{new_name: source}``).
+
+    With ``bucket`` (a time bucket that never decreases along ``order``), windows run
+    per (key, bucket), so a busy key is spread over its buckets; the first row of each
+    bucket gets its predecessor from the previous non-empty bucket. Keys must not be NULL.
+    """
+    return _neighbour_in_order(df, keys, order, cols, bucket, -1)
+
+
+def next_in_order(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], cols: dict[str, str], bucket: Column | None = None
+) -> DataFrame:
+    """Add the next row's columns per key in ``order``; see ``previous_in_order``."""
+    return _neighbour_in_order(df, keys, order, cols, bucket, 1)
+
+
+def range_window_with_context(
+    df: DataFrame, keys: Sequence[str], time_us: Column, lookback_us: int, bucket_us: int, aggs: dict[str, Column]
+) -> DataFrame:
+    """Aggregates over ``[t - lookback, t]`` per key, computed per (key, time bucket).
+
+    Each row is also copied, as context only, into the next bucket when it lies within
+    ``lookback`` of that bucket's start, so every frame is complete inside one bucket and
+    a busy key is spread over its buckets. ``aggs`` maps output names to aggregate
+    expressions evaluated over the frame.
+    """
+    keys = list(keys)
+    rows = df.withColumn("__t", time_us)
+    b = F.floor(F.col("__t") / F.lit(bucket_us)).cast("long")
+    near_next = (b + 1) * bucket_us - F.col("__t") <= lookback_us
+    copies = F.when(near_next, F.array(F.struct(b.alias("b"), F.lit(False).alias("ctx")),
+                                       F.struct((b + 1).alias("b"), F.lit(True).alias("ctx")))).otherwise(
+        F.array(F.struct(b.alias("b"), F.lit(False).alias("ctx")))
+    )
+    rows = rows.withColumn("__c", F.explode(copies))
+    w = Window.partitionBy(*keys, F.col("__c.b")).orderBy("__t").rangeBetween(-lookback_us, 0)
+    for name, agg in aggs.items():
+        rows = rows.withColumn(name, agg.over(w))
+    return rows.where(~F.col("__c.ctx")).drop("__c", "__t")

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtables.functions.scalars import is_finite, ms_instant
-from streamtables.operators.sequences import ewma, previous_in_order, running_max_before
+from streamtables.operators.sequences import (
+    ewma,
+    next_in_order,
+    previous_in_order,
+    range_window_with_context,
+    running_max_before,
+)
 from streamtables.queries.inputs import metrics
 
 KEYS = ["aid", "cid"]
@@ -26,9 +32,20 @@ def _ts_order():
     return [F.col("ts"), F.col("offset"), F.col("partition")]
 
 
+def _wall_hour(ts: str = "ts"):
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts))
+    return F.floor(micros / F.lit(3_600_000_000)).cast("long")
+
+
+def _ms_hour(ms: str = "on"):
+    return F.floor(F.col(ms) / F.lit(3_600_000)).cast("long")
+
+
 def reading_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric reading with the previous one of its component: change and seconds."""
-    r = previous_in_order(numeric_readings(spark, data_dir), KEYS, _ts_order(), {"prev_dvalue": "dvalue", "__pts": "ts"})
+    r = previous_in_order(
+        numeric_readings(spark, data_dir), KEYS, _ts_order(), {"prev_dvalue": "dvalue", "__pts": "ts"}, _wall_hour()
+    )
     seconds = F.timestamp_diff("MICROSECOND", F.col("__pts"), F.col("ts")) / F.lit(1e6)
     return r.select(
         "partition",
@@ -45,18 +62,13 @@ def reading_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
     """Mean and count of the component's numeric readings in ``[ts - minutes, ts]``."""
-    r = numeric_readings(spark, data_dir)
+    r = numeric_readings(spark, data_dir).select("partition", "offset", "aid", "cid", "ts", "dvalue")
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
-    w = Window.partitionBy(*KEYS).orderBy(micros).rangeBetween(-minutes * 60 * 1_000_000, 0)
-    return r.select(
-        "partition",
-        "offset",
-        "aid",
-        "cid",
-        "ts",
-        F.count(F.lit(1)).over(w).alias("n"),
-        F.avg("dvalue").over(w).alias("mean"),
+    out = range_window_with_context(
+        r, KEYS, micros, minutes * 60 * 1_000_000, 3_600_000_000,
+        {"n": F.count(F.lit(1)), "mean": F.avg("dvalue")},
     )
+    return out.select("partition", "offset", "aid", "cid", "ts", "n", "mean")
 
 
 def ewma_smoothing(spark: SparkSession, data_dir: str, alpha: float = 0.2) -> DataFrame:
@@ -70,7 +82,7 @@ def component_silence(spark: SparkSession, data_dir: str, gap_ms: int = 3_600_00
     """Gaps longer than ``gap_ms`` between consecutive readings of a component."""
     r = metrics(spark, data_dir).where(F.col("aid").isNotNull() & F.col("cid").isNotNull() & F.col("on").isNotNull())
     r = r.select(*KEYS, "on")
-    r = previous_in_order(r, KEYS, [F.col("on")], {"__prev": "on"})
+    r = previous_in_order(r, KEYS, [F.col("on")], {"__prev": "on"}, _ms_hour())
     gaps = r.where((F.col("on") - F.col("__prev")) > gap_ms)
     return gaps.select(
         *KEYS,
@@ -101,7 +113,7 @@ def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows where a Boolean component's parsed state changes (the first is a change)."""
     b = boolean_readings(spark, data_dir).select(*KEYS, "partition", "offset", "on", "state")
     order = [F.col("on"), F.col("offset"), F.col("partition")]
-    b = previous_in_order(b, KEYS, order, {"previous": "state"})
+    b = previous_in_order(b, KEYS, order, {"previous": "state"}, _ms_hour())
     changed = F.col("previous").isNull() | (F.col("previous") != F.col("state"))
     return b.where(changed).select(*KEYS, "partition", "offset", "on", "state", "previous")
 
@@ -110,8 +122,7 @@ def boolean_duty_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of held time a Boolean component was true, per UTC day."""
     b = boolean_readings(spark, data_dir).select(*KEYS, "partition", "offset", "on", "state")
     order = [F.col("on"), F.col("offset"), F.col("partition")]
-    w = Window.partitionBy(*KEYS).orderBy(*order)
-    held = b.withColumn("__next", F.lead("on").over(w)).where(F.col("__next").isNotNull())
+    held = next_in_order(b, KEYS, order, {"__next": "on"}, _ms_hour()).where(F.col("__next").isNotNull())
     held = held.where(F.col("__next") > F.col("on"))
     day_ms = 86_400_000
     first_day = F.floor(F.col("on") / day_ms).cast("long")

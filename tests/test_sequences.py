@@ -68,3 +68,37 @@ def test_interval_join_inclusive_bounds(spark):
     )
     got = sorted(r.id for r in interval_join(left, right, ["k"], "start", "at", 0, 600).collect())
     assert got == [2, 3]
+
+
+def _spread_rows(rnd):
+    # a busy key over several hours with repeated times, and a sparse key
+    rows = [("hot", T0 + dt.timedelta(seconds=rnd.randint(0, 4 * 3600)), i, rnd.uniform(0, 9)) for i in range(600)]
+    rows += [("sparse", T0 + dt.timedelta(hours=5 * i), 1000 + i, float(i)) for i in range(6)]
+    return rows
+
+
+def test_bucketed_neighbours_equal_plain_windows(spark):
+    from streamtables.operators.sequences import next_in_order, previous_in_order
+
+    df = spark.createDataFrame(_spread_rows(random.Random(11)), "k string, ts timestamp_ntz, offset bigint, x double")
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
+    hour = F.floor(micros / F.lit(3_600_000_000)).cast("long")
+    order = [F.col("ts"), F.col("offset")]
+    for fn in (previous_in_order, next_in_order):
+        plain = {r.offset: (r.px, r.pt) for r in fn(df, ["k"], order, {"px": "x", "pt": "ts"}).collect()}
+        bucketed = {r.offset: (r.px, r.pt) for r in fn(df, ["k"], order, {"px": "x", "pt": "ts"}, hour).collect()}
+        assert plain == bucketed
+
+
+def test_range_window_with_context_equals_plain(spark):
+    from pyspark.sql import Window
+
+    from streamtables.operators.sequences import range_window_with_context
+
+    df = spark.createDataFrame(_spread_rows(random.Random(5)), "k string, ts timestamp_ntz, offset bigint, x double")
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
+    w = Window.partitionBy("k").orderBy(micros).rangeBetween(-600_000_000, 0)
+    plain = {r.offset: (r.n, round(r.m, 9)) for r in df.select("offset", F.count(F.lit(1)).over(w).alias("n"), F.avg("x").over(w).alias("m")).collect()}
+    ctx = range_window_with_context(df, ["k"], micros, 600_000_000, 3_600_000_000, {"n": F.count(F.lit(1)), "m": F.avg("x")})
+    got = {r.offset: (r.n, round(r.m, 9)) for r in ctx.collect()}
+    assert got == plain
