@@ -191,6 +191,43 @@ FROM (SELECT *, max(ts) OVER (PARTITION BY "partition" ORDER BY "offset"
 """
 )
 
+READING_DELTAS_SQL = _over_metrics(
+    f"""
+SELECT "partition", "offset", aid, cid, ts, dvalue, prev_dvalue, dvalue - prev_dvalue AS delta,
+       (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 AS seconds
+FROM (SELECT *, lag(dvalue) OVER w AS prev_dvalue, lag(ts) OVER w AS prev_ts
+      FROM metrics WHERE aid IS NOT NULL AND cid IS NOT NULL AND ts IS NOT NULL AND {_FINITE}
+      WINDOW w AS (PARTITION BY aid, cid ORDER BY ts, "offset", "partition"))
+"""
+)
+
+MOVING_AVERAGE_SQL = _over_metrics(
+    f"""
+SELECT "partition", "offset", aid, cid, ts,
+       count(*) OVER w AS n, avg(dvalue) OVER w AS mean
+FROM metrics WHERE aid IS NOT NULL AND cid IS NOT NULL AND ts IS NOT NULL AND {_FINITE}
+WINDOW w AS (PARTITION BY aid, cid ORDER BY ts RANGE BETWEEN INTERVAL 10 MINUTE PRECEDING AND CURRENT ROW)
+"""
+)
+
+COMPONENT_SILENCE_SQL = _over_metrics(
+    """
+SELECT aid, cid, make_timestamp(prev * 1000) AS gap_start, make_timestamp("on" * 1000) AS gap_end,
+       ("on" - prev) / 1000.0 AS gap_seconds
+FROM (SELECT aid, cid, "on", lag("on") OVER (PARTITION BY aid, cid ORDER BY "on") AS prev
+      FROM metrics WHERE aid IS NOT NULL AND cid IS NOT NULL AND "on" IS NOT NULL)
+WHERE "on" - prev > 3600000
+"""
+)
+
+ACCOUNT_USAGE_DAILY_SQL = _over_metrics(
+    """
+SELECT aid, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS messages,
+       sum(octet_length(raw)) AS bytes, count(DISTINCT cid) AS components
+FROM metrics GROUP BY ALL
+"""
+)
+
 # The component registry: last message per decoded (aid, cid) key, tombstones delete.
 COMPONENT_SNAPSHOT_SQL = r"""
 WITH src AS (
@@ -239,4 +276,8 @@ ORACLES = {
     "state_transitions": STATE_TRANSITIONS_SQL,
     "late_rows": LATE_ROWS_SQL,
     "component_snapshot": COMPONENT_SNAPSHOT_SQL,
+    "reading_deltas": READING_DELTAS_SQL,
+    "moving_average": MOVING_AVERAGE_SQL,
+    "component_silence": COMPONENT_SILENCE_SQL,
+    "account_usage_daily": ACCOUNT_USAGE_DAILY_SQL,
 }

@@ -35,7 +35,7 @@ def _norm(v):
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
     if hasattr(v, "isoformat"):
-        return pd.Timestamp(v).isoformat() if not hasattr(v, "year") or hasattr(v, "hour") else v.isoformat()
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
         return tuple(_norm(x) for x in list(v))
     if isinstance(v, bytes):
