@@ -25,7 +25,7 @@ def _string_member(members: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def decode_changelog(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
+def decode_changelog(envelopes: DataFrame, spec: TableSpec, carry: Sequence[str] = ()) -> DataFrame:
     """Decode an upsert topic into ``key columns, deleted, value columns, position``.
 
     The key is a JSON object whose key members are JSON strings (member order and
@@ -46,6 +46,7 @@ def decode_changelog(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
         "partition",
         "offset",
         "timestamp",
+        *carry,
     )
     ok = F.lit(True)
     for k in keys:
@@ -58,6 +59,7 @@ def decode_changelog(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
         "partition",
         "offset",
         "timestamp",
+        *carry,
     )
 
 

@@ -101,16 +101,19 @@ def merge_batches(spark: SparkSession, envelopes: DataFrame, table_dir: str) ->
         applied = json.loads(log["applied"])
         current = spark.read.parquet(log["table"])
         version = len(applied)
-    days = [
-        r["day"]
-        for r in envelopes.select(utc_date("timestamp").alias("day")).distinct().orderBy("day").collect()
-    ]
+    # The last message per key of every daily batch, computed in one pass and written
+    # once; each merge then reads only its own (small) batch.
+    staged_path = f"{table_dir}/_batches"
+    if log is None:
+        decoded = decode_changelog(envelopes.withColumn("__day", utc_date("timestamp")), COMPONENTS, carry=("__day",))
+        _last_message(decoded, KEYS + ["__day"]).write.mode("overwrite").partitionBy("__day").parquet(staged_path)
+    batches = spark.read.parquet(staged_path)
+    days = [r["__day"] for r in batches.select("__day").distinct().orderBy("__day").collect()]
     for day in days:
         tag = day.isoformat()
         if tag in applied:
             continue
-        batch = decode_changelog(envelopes.where(utc_date("timestamp") == F.lit(day)), COMPONENTS)
-        last = _last_message(batch, KEYS)
+        last = batches.where(F.col("__day") == F.lit(day)).drop("__day")
         if current is None:
             merged = last.where(~F.col("deleted"))
         else:
