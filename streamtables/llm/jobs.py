@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm import quality_rules
+from streamtables.llm import license_templates, near_copies, quality_rules, surrogates
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "likeness"
     )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and templates found in every document."""
+    return license_templates.scan_licenses(table(spark, data_dir, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies.near_copy_groups(table(spark, data_dir, "documents"))
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str, key: str = "corpus-key") -> DataFrame:
+    """Every document with its personal data replaced by surrogates made with ``key``."""
+    return surrogates.replace_personal_data(table(spark, data_dir, "documents"), key).select("doc_id", "text", "replaced")
