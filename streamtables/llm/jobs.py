@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm import license_templates, near_copies, quality_rules, surrogates
+from streamtables.llm import license_templates, mixing, near_copies, quality_rules, surrogates
+
+#: Weights of the sources in a mix, by code point order, repeated from the start as needed.
+SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +37,11 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_texts(spark: SparkSession, data_dir: str, key: str = "corpus-key") -> DataFrame:
     """Every document with its personal data replaced by surrogates made with ``key``."""
     return surrogates.replace_personal_data(table(spark, data_dir, "documents"), key).select("doc_id", "text", "replaced")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a weighted mix of all sources takes."""
+    pieces = mixing.mix_sources(table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    taken = F.sum(F.when(F.col("slot").isNotNull(), F.col("words")).otherwise(0)).alias("taken")
+    by_document = pieces.groupBy("doc_id", "source_no", "start", "size", "source_size", "target").agg(taken)
+    return by_document.select("doc_id", "size", "source_size", "target", "taken")
