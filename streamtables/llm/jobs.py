@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm import license_templates, mixing, near_copies, quality_rules, surrogates
+from streamtables.llm import license_templates, mixing, near_copies, quality_rules, surrogates, warc
+from streamtables.session import run_dir
 
 #: Weights of the sources in a mix, by code point order, repeated from the start as needed.
 SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
@@ -45,3 +46,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = F.sum(F.when(F.col("slot").isNotNull(), F.col("words")).otherwise(0)).alias("taken")
     by_document = pieces.groupBy("doc_id", "source_no", "start", "size", "source_size", "target").agg(taken)
     return by_document.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it is read back from web archives written to the shared work folder."""
+    path = run_dir(spark, "archives")
+    warc.write_archives(table(spark, data_dir, "pages"), path)
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+)", 1).try_cast("long")
+    return warc.read_archives(spark, path).select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), F.substring_index("digest", ":", -1)).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        page("refers_to").alias("refers_to"),
+    )
