@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm import benchmark_leaks, license_templates, mixing, near_copies, quality_rules, surrogates, warc
+from streamtables.llm import benchmark_leaks, license_templates, mixing, near_copies, quality_rules, repeated_spans, surrogates, warc
 from streamtables.session import run_dir
 
 #: Weights of the sources in a mix, by code point order, repeated from the start as needed.
@@ -65,3 +65,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the place and similarity of each."""
     return benchmark_leaks.benchmark_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing repeated passages leaves of every document."""
+    return repeated_spans.remove_repeats(table(spark, data_dir, "documents")).drop("kept")
