@@ -22,8 +22,8 @@ END = "\r\n"
 #: Characters of a chunk and of a segment, and records a file. They bound the bytes that one
 #: task holds while reading.
 CHUNK_CHARS = 4096
-SEGMENT_CHARS = 16_384
-FILE_RECORDS = 2000
+SEGMENT_CHARS = 65_536
+FILE_RECORDS = 1000
 #: Smaller payloads are always stored in full.
 LEAST_REVISIT_BYTES = 100
 
@@ -109,14 +109,22 @@ def write_archives(pages: DataFrame, path: str) -> None:
     revisits = (
         large.join(stored, "digest")
         .where("page_id is null or page_id > original")
-        .select("name", F.col("digest").alias("same"), F.col("original").cast("string").alias("original"))
+        .select("name", "digest", F.col("original").cast("string").alias("original"))
         .distinct()
     )
-    repeat = F.row_number().over(Window.partitionBy("name").orderBy("digest", "url"))
+    # One shuffle by page and payload serves the running number and the join.
+    repeat = F.row_number().over(Window.partitionBy("name", "digest").orderBy("url"))
+    identity = lambda page: F.concat_ws(":", page, F.substring("digest", 1, 16))
     rows = (
         named.withColumn("repeat", repeat)
-        .join(revisits.withColumnRenamed("name", "revisit"), (F.col("name") == F.col("revisit")) & (F.col("digest") == F.col("same")), "left")
-        .select(F.when(F.col("repeat") == 1, F.col("name")).otherwise(F.concat_ws(":repeat:", "name", "repeat")).alias("record_id"), "url", "html", "digest", "original")
+        .join(revisits, ["name", "digest"], "left")
+        .select(
+            F.concat(identity(F.col("name")), F.when(F.col("repeat") > 1, F.concat(F.lit(":"), "repeat")).otherwise("")).alias("record_id"),
+            "url",
+            "html",
+            "digest",
+            F.when(F.col("original").isNotNull(), identity(F.col("original"))).alias("original"),
+        )
     )
     writer = rows.mapInPandas(page_records, "value string").write
     writer.option("lineSep", END * 2).option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path)
