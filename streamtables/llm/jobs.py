@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm import benchmark_leaks, license_templates, mixing, near_copies, quality_rules, repeated_spans, surrogates, warc
+from streamtables.llm import benchmark_leaks, importance_sample, license_templates, mixing, near_copies, quality_rules, repeated_spans, surrogates, warc
 from streamtables.session import run_dir
 
 #: Weights of the sources in a mix, by code point order, repeated from the start as needed.
@@ -25,6 +25,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def importance_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sample of the documents by their likeness to trusted ones.
+
+    It is as large as the share of labelled documents that are trusted.
+    """
+    labels = table(spark, data_dir, "labels")
+    good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
+    share = labels.agg(F.avg(good.cast("double")).alias("share")).first()["share"] or 0.0
+    trusted = quality_rules.trusted_documents(labels)
+    return importance_sample.importance_sample(table(spark, data_dir, "documents"), trusted, share)
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and templates found in every document."""
     return license_templates.scan_licenses(table(spark, data_dir, "documents"))

@@ -138,10 +138,17 @@ def mix_sources(
 def cut_pieces(laid: DataFrame, start: Column, with_text: bool) -> DataFrame:
     """A row for each block that a document, starting at ``start`` in its source, reaches into."""
     last = F.greatest(F.col("start"), F.col("start") + F.col("size") - 1)
-    pieces = laid.withColumn("start", start).withColumn(
-        "block", F.explode(F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor(last / BLOCK_WORDS)))
-    )
-    first = F.greatest(F.col("block") * BLOCK_WORDS - F.col("start"), F.lit(0))
-    count = F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("start"), F.col("size")) - first
-    text = [F.array_join(F.slice(words(F.col("text")), (first + 1).cast("int"), F.greatest(count, F.lit(0)).cast("int")), " ").alias("text")] if with_text else []
-    return pieces.select("doc_id", "source", "size", "source_size", "target", "source_no", "block", "start", first.alias("first_word"), count.alias("words"), *text)
+    blocks = F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor(last / BLOCK_WORDS))
+
+    def piece(block: Column) -> Column:
+        first = F.greatest(block * BLOCK_WORDS - F.col("start"), F.lit(0))
+        count = F.greatest(F.least((block + 1) * BLOCK_WORDS - F.col("start"), F.col("size")) - first, F.lit(0))
+        fields = [block.alias("block"), first.alias("first_word"), count.alias("words")]
+        if with_text:
+            fields.append(F.array_join(F.slice("split", (first + 1).cast("int"), count.cast("int")), " ").alias("text"))
+        return F.struct(*fields)
+
+    # The words are split once for each document, not for each of its pieces.
+    whole = laid.withColumn("start", start).withColumn("split", words(F.col("text")) if with_text else F.lit(None))
+    pieces = whole.withColumn("pieces", F.transform(blocks, piece))
+    return pieces.select("doc_id", "source", "size", "source_size", "target", "source_no", "start", F.inline("pieces"))

@@ -24,6 +24,8 @@ KMER_WORDS = 5
 SIMILARITY = 0.8
 BAND_BITS = 4
 SAMPLED = 3
+#: Texts of a bucket that its others are compared with, beside the most central one.
+FURTHER_PIVOTS = 8
 #: Most texts that one verification task holds beside their pivot.
 CHUNK = 200
 
@@ -160,8 +162,8 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
 
     Texts with the same words count as one from the start, so large groups of exact copies
     cost one comparison. In each band bucket, texts are compared with the one that shares most
-    buckets, usually the original that others were copied from; texts that stay apart are then
-    compared with other pivots of their buckets until that links nothing more.
+    buckets, usually the original that others were copied from. Texts that this leaves apart
+    are compared with ``FURTHER_PIVOTS`` more texts of each of their buckets.
 
     Case and punctuation are ignored. Texts under five words are grouped only with texts of
     the same words; a null text or one without words is alone in its group. A null ``doc_id``
@@ -169,34 +171,33 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = saved(docs.where("doc_id is not null and text is not null").mapInArrow(sketch, "doc_id bigint, digest binary, keys array<bigint>"))
-    texts = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = sketches.join(texts, "digest").select("doc_id", "first", "keys")
+    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = sketches.join(firsts, "digest").select("doc_id", "first", "keys")
     buckets = copies.where("doc_id = first").select(F.explode(F.array_distinct("keys")).alias("key"), F.col("first").alias("id")).distinct()
     shared = buckets.join(buckets.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
     weight = shared.groupBy("id").agg(F.sum("size").alias("weight"))
     shared = saved(shared.join(weight, "id").select("key", "id", "weight"))
 
+    texts = docs.where("text is not null")
+    central = shared.groupBy("key").agg(F.max_by("id", F.struct("weight", "id")).alias("pivot"))
+    pairs = saved(shared.join(central, "key").where("id <> pivot").select("pivot", F.col("id").alias("member")).distinct())
+    links = saved(verified_links(texts, pairs))
+
+    linked = links.select(F.col("b").alias("id"), F.col("a").alias("with")).union(links.select("a", "a")).groupBy("id").agg(F.min("with").alias("with"))
+    apart = shared.join(linked, "id", "left").select("key", "id", F.coalesce("with", "id").alias("with"))
+    others = apart.groupBy("key").agg(
+        F.array(*(F.max_by(F.struct("id", "with"), F.xxhash64("id", F.lit(n))) for n in range(FURTHER_PIVOTS))).alias("pivots")
+    )
+    more = (
+        apart.join(others, "key")
+        .select("id", "with", F.explode("pivots").alias("pivot"))
+        .where("id <> pivot.id and with <> pivot.with")
+        .select(F.greatest("id", "pivot.id").alias("pivot"), F.least("id", "pivot.id").alias("member"))
+        .distinct()
+        .join(pairs.select(F.greatest("pivot", "member").alias("pivot"), F.least("pivot", "member").alias("member")), ["pivot", "member"], "left_anti")
+    )
+    links = links.union(verified_links(texts, saved(more)))
     same = copies.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    tried = links = None
-    turn = 0
-    while True:
-        rank = F.struct("weight", "id") if turn == 0 else F.xxhash64("key", "id", F.lit(turn))
-        pivots = shared.groupBy("key").agg(F.max_by("id", rank).alias("pivot"))
-        pairs = shared.join(pivots, "key").where("id <> pivot").select("pivot", F.col("id").alias("member")).distinct()
-        if links is not None:
-            groups = connected_groups(links)
-            of = lambda name: groups.select(F.col("id").alias(name), F.col("group").alias(f"{name}_group"))
-            pairs = pairs.join(of("pivot"), "pivot", "left").join(of("member"), "member", "left")
-            pairs = pairs.where(~F.col("pivot_group").eqNullSafe(F.col("member_group")) | F.col("pivot_group").isNull())
-            pairs = pairs.select("pivot", "member").join(tried, ["pivot", "member"], "left_anti")
-        pairs = saved(pairs)
-        found = saved(verified_links(docs.where("text is not null"), pairs))
-        swapped = pairs.select(F.col("member").alias("pivot"), F.col("pivot").alias("member"))
-        tried = pairs.union(swapped) if tried is None else tried.union(pairs).union(swapped)
-        links = found if links is None else links.union(found)
-        turn += 1
-        if found.isEmpty():
-            break
     groups = connected_groups(links.union(same))
     return documents.select("doc_id").join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", F.coalesce("group", F.col("doc_id").cast("long")).alias("group")

@@ -19,6 +19,9 @@ SLOTS = WORD_SLOTS + PAIR_SLOTS
 WORD_PRIOR = 2.0
 PAIR_PRIOR = 200.0
 
+#: A slot seen less often says more about the one text it stands in than about either corpus.
+LEAST_SEEN = 10
+
 
 def words(text: Column) -> Column:
     """The runs of characters other than ASCII white space; none for a null text."""
@@ -44,7 +47,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text", key:
     """One row with ``log_ratios``, an array of ``SLOTS`` values of log(trusted / raw).
 
     The raw counts cover every row of ``docs``; the trusted counts those whose ``key`` is in
-    ``trusted``, a table the caller bounds (it is broadcast). A slot seen nowhere has ratio 0,
+    ``trusted``, a table the caller bounds (it is broadcast). A slot that is hardly seen has ratio 0,
     and so has every slot if no trusted row has text.
     """
     known = F.broadcast(trusted.select(F.col(key).alias("trusted_key")).where(F.col(key).isNotNull()).distinct())
@@ -65,8 +68,9 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, text: str = "text", key:
     )
     share = F.col("all_good") / F.col("all_raw")
     prior = lambda c: F.when(c["slot"] < WORD_SLOTS, WORD_PRIOR).otherwise(PAIR_PRIOR)
+    ratio = lambda c: F.log((c["good"] + prior(c)) / (c["raw"] * share + prior(c)))
     return gathered.select(
-        F.transform("counts", lambda c: F.log((c["good"] + prior(c)) / (c["raw"] * share + prior(c)))).alias("log_ratios")
+        F.transform("counts", lambda c: F.when(c["raw"] < LEAST_SEEN, 0.0).otherwise(ratio(c))).alias("log_ratios")
     )
 
 

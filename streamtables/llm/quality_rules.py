@@ -21,7 +21,7 @@ WINDOW = 8
 #: Lowest accepted sum of log ratios divided by the square root of the number of words. The
 #: root keeps the spread of ordinary texts alike at every length, so that a few damning words
 #: still count in a long text.
-MIN_LIKENESS = -0.5
+MIN_LIKENESS = -0.2
 #: Largest number of trusted documents that the trusted model is fitted on.
 TRUSTED_LIMIT = 20_000
 
@@ -106,3 +106,13 @@ def quality_signals(docs: DataFrame, trusted: DataFrame, min_likeness: float = M
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return found.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("likeness") >= min_likeness))
+
+
+def accepted_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, as they are.
+
+    The verdict depends on a column that Spark may not move, so that it is worked out once,
+    step by step, and not anew for each place where the filter would use it.
+    """
+    judged = quality_signals(docs, trusted).withColumn("turn", F.monotonically_increasing_id())
+    return judged.where("kept and turn >= 0").select("row.*")
