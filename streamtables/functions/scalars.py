@@ -20,14 +20,18 @@ def _epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 # A decimal or exponent number; NaN and the infinities are handled separately.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 _WHITESPACE = " \t\n\r\f\u000b"
 
 # Zone texts besides region ids that a zone lookup accepts: Z, UTC, GMT, UT, and fixed
-# offsets (+h, +hh, +hh:mm, +hhmm, +hh:mm:ss, +hhmmss), alone or after UTC, GMT or UT.
-_OFFSET = r"[+-]([0-9]|[01][0-9])(:?[0-5][0-9](:?[0-5][0-9])?)?"
-_FIXED_ZONE = rf"^(Z|UTC|GMT|UT|{_OFFSET}|(UTC|GMT|UT){_OFFSET})$"
+# offsets (+h, +hh, +hh:mm, +hhmm, +hh:mm:ss, +hhmmss) of up to 18 hours, alone or after
+# UTC, GMT or UT.
+_OFFSET = (
+    r"[+-]([0-9]|(0[0-9]|1[0-7])(:[0-5][0-9](:[0-5][0-9])?|[0-5][0-9]([0-5][0-9])?)?"
+    r"|18(:00(:00)?|00(00)?)?)"
+)
+_FIXED_ZONE = rf"\A(Z|UTC|GMT|UT|{_OFFSET}|(UTC|GMT|UT){_OFFSET})\z"
 
 
 def _col(c) -> Column:
@@ -38,6 +42,16 @@ def _lit(c) -> Column:
     return c if isinstance(c, Column) else F.lit(c)
 
 
+def closed_object(text) -> Column:
+    """The text if it ends as a JSON object does, else NULL.
+
+    Spark's JSON functions stop at the end of the first value, so they accept an object
+    that other text follows.
+    """
+    text = _col(text)
+    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), text)
+
+
 def epoch_to_local(ms, zone) -> Column:
     """Wall-clock time (TIMESTAMP_NTZ, milliseconds) of epoch-ms ``ms`` in ``zone``.
 

@@ -12,6 +12,7 @@ from streamtables.operators.latest import latest_per_key, top_n_per_key
 from streamtables.operators.stats import nearest_rank_percentiles
 from streamtables.plans.catalog import METRICS
 from streamtables.queries.inputs import metric_envelopes, metrics
+from streamtables.session import run_dir
 from streamtables.sources.decode import reject_reasons, rejects, skipped
 from streamtables.sources.envelopes import start_from
 
@@ -178,11 +179,18 @@ def validation_reason():
 
 
 def reading_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with ``valid`` and the first failed check as ``reason``."""
+    """Every reading with ``valid`` and the first failed check as ``reason``.
+
+    Valid readings are written to a clean table and the others to a quarantine table, both
+    partitions of one folder, which the returned rows are read from.
+    """
     reason = validation_reason()
-    return metrics(spark, data_dir).select(
+    checked = metrics(spark, data_dir).select(
         "partition", "offset", "aid", "cid", "dataType", "value", reason.isNull().alias("valid"), reason.alias("reason")
     )
+    path = run_dir(spark, "validated-readings")
+    checked.withColumn("table", F.when(F.col("valid"), "clean").otherwise("quarantine")).write.partitionBy("table").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select(checked.columns)
 
 
 def clock_skew_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,8 +251,13 @@ def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages the lenient decoder drops or that lack fields, with the first reason."""
-    return rejects(metric_envelopes(spark, data_dir), METRICS)
+    """Messages the lenient decoder drops or that lack fields, with the first reason.
+
+    They are written to a quarantine table, which the returned rows are read from.
+    """
+    path = run_dir(spark, "rejected-metrics")
+    rejects(metric_envelopes(spark, data_dir), METRICS).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def malformed_message_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,11 +64,19 @@ def changelog_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_changes(spark: SparkSession, data_dir: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
-    """Upserts and tombstones that turn the registry before ``cut`` into the current one."""
+    """Upserts and tombstones that turn the registry before ``cut`` into the current one.
+
+    They are written as keyed messages beside the returned rows.
+    """
     env = component_envelopes(spark, data_dir)
     old = registry_snapshot(spark, data_dir, env.where(F.col("timestamp") < F.lit(cut).cast("timestamp")))
     new = registry_snapshot(spark, data_dir, env)
-    return changes(old, new, KEYS, VALUES).select("aid", "cid", "op", *VALUES)
+    found = changes(old, new, KEYS, VALUES).select("aid", "cid", "op", *VALUES)
+    path = run_dir(spark, "registry-changes")
+    found.write.parquet(f"{path}/rows")
+    found = spark.read.parquet(f"{path}/rows")
+    upsert_messages(found).write.parquet(f"{path}/messages")
+    return found
 
 
 def upsert_messages(change_rows: DataFrame) -> DataFrame:
@@ -85,34 +94,32 @@ def keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_batches(spark: SparkSession, envelopes: DataFrame, table_dir: str) -> DataFrame:
     """Merge a changelog into a written table one UTC day of messages at a time.
 
-    Each batch keeps the last message per key; values upsert, tombstones delete. Every
-    merge writes a new version of the table, and the log of applied batch days makes a
-    replayed batch a no-op. The driver only sees the list of days.
+    Each batch keeps the last message per key; values upsert, tombstones delete. Every merge
+    writes a new version of the table and logs how far it has read each log partition. A
+    later call merges only what has arrived since, on new days or the last one, and a
+    replayed message changes nothing. The driver sees the days and log partitions alone.
     """
     log_path = f"{table_dir}/_applied"
-    applied: list[str] = []
-    current: DataFrame | None = None
-    version = 0
     try:
-        log = spark.read.json(log_path).first()
-    except Exception:
+        log = spark.read.json(log_path, schema="read_to string, table string, version int").first()
+    except AnalysisException:
         log = None
-    if log is not None:
-        applied = json.loads(log["applied"])
-        current = spark.read.parquet(log["table"])
-        version = len(applied)
-    # The last message per key of every daily batch, computed in one pass and written
-    # once; each merge then reads only its own (small) batch.
-    staged_path = f"{table_dir}/_batches"
-    if log is None:
-        decoded = decode_changelog(envelopes.withColumn("__day", utc_date("timestamp")), COMPONENTS, carry=("__day",))
-        _last_message(decoded, KEYS + ["__day"]).write.mode("overwrite").partitionBy("__day").parquet(staged_path)
-    batches = spark.read.parquet(staged_path)
-    days = [r["__day"] for r in batches.select("__day").distinct().orderBy("__day").collect()]
-    for day in days:
-        tag = day.isoformat()
-        if tag in applied:
-            continue
+    read_to = {int(p): o for p, o in json.loads(log["read_to"]).items()} if log else {}
+    version = log["version"] if log else 0
+    current = spark.read.parquet(log["table"]) if log else None
+
+    fresh = F.lit(True)
+    for part, offset in read_to.items():
+        fresh = fresh & ((F.col("partition") != part) | (F.col("offset") > offset))
+    # The last message per key of every new day, computed in one pass and written once; each
+    # merge then reads only its own (small) batch.
+    staged = f"{table_dir}/_batches/after-v{version:05d}"
+    decoded = decode_changelog(envelopes.where(fresh).withColumn("__day", utc_date("timestamp")), COMPONENTS, carry=("__day",))
+    _last_message(decoded, KEYS + ["__day"]).write.mode("overwrite").partitionBy("__day").parquet(staged)
+    schema = _last_message(decoded, KEYS + ["__day"]).schema
+    batches = spark.read.schema(schema).parquet(staged)
+    ends = batches.groupBy("__day", "partition").agg(F.max("offset").alias("offset")).collect()
+    for day in sorted({r["__day"] for r in ends}):
         last = batches.where(F.col("__day") == F.lit(day)).drop("__day")
         if current is None:
             merged = last.where(~F.col("deleted"))
@@ -124,8 +131,8 @@ def merge_batches(spark: SparkSession, envelopes: DataFrame, table_dir: str) ->
         merged.select(*KEYS, *VALUES, "partition", "offset", "timestamp", F.lit(False).alias("deleted")).write.mode(
             "overwrite"
         ).parquet(path)
-        applied.append(tag)
-        spark.createDataFrame([(json.dumps(applied), path)], "applied string, table string").write.mode(
+        read_to |= {r["partition"]: max(r["offset"], read_to.get(r["partition"], -1)) for r in ends if r["__day"] == day}
+        spark.createDataFrame([(json.dumps(read_to), path, version)], "read_to string, table string, version int").write.mode(
             "overwrite"
         ).json(log_path)
         current = spark.read.parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from streamtables.functions.scalars import integer_text, reading_double
+from streamtables.functions.scalars import closed_object, integer_text, reading_double
 from streamtables.plans.specs import TableSpec
 
 _INTEGER_TYPES = {"BIGINT": "bigint", "INT": "int", "INTEGER": "int", "SMALLINT": "smallint", "TINYINT": "tinyint"}
@@ -85,7 +85,7 @@ def decode(
     staged = envelopes.select(
         *[F.col(c) for c in ("partition", "offset", "timestamp", "topic", "key")],
         *[(F.col(src) if isinstance(src, str) else src).alias(dst) for dst, src in carry.items()],
-        F.json_object_keys(text).alias("__keys"),
+        F.json_object_keys(closed_object(text)).alias("__keys"),
         F.from_json(text, _member_schema(spec)).alias("__m"),
     )
     is_object = F.col("__keys").isNotNull()
@@ -146,7 +146,7 @@ def reject_reasons(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
         "timestamp",
         value.alias("raw"),
         text.alias("__text"),
-        F.json_object_keys(text).alias("__keys"),
+        F.json_object_keys(closed_object(text)).alias("__keys"),
         F.from_json(text, _member_schema(spec)).alias("__m"),
     )
     missing = F.array_compact(
@@ -168,7 +168,7 @@ def reject_reasons(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
     reason = (
         F.when(F.col("raw").isNull(), "null_value")
         .when(F.col("__text").isNull(), "not_utf8")
-        .when(F.col("__keys").isNull() & F.try_parse_json("__text").isNull(), "not_json")
+        .when(F.col("__keys").isNull() & (F.try_parse_json("__text").isNull() | F.json_object_keys("__text").isNotNull()), "not_json")
         .when(F.col("__keys").isNull(), "not_object")
         .when(F.size(missing) > 0, "missing_field")
         .when(F.size(bad) > 0, "bad_field")
@@ -189,4 +189,4 @@ def rejects(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
 
 def skipped(value: Column) -> Column:
     """True for messages the lenient decoder skips (NULL, non-UTF-8, non-object)."""
-    return F.json_object_keys(message_text(value)).isNull()
+    return F.json_object_keys(closed_object(message_text(value))).isNull()

@@ -36,18 +36,12 @@ ENVELOPE = StructType(
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
 
-def read_envelopes(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a topic dump (Parquet files of envelopes).
 
-    Decoding is CPU-bound, so a dump that scans as fewer splits than the cluster has
-    cores (a few large unsplittable files) is spread round-robin first. Inputs of many
-    files already scan in parallel and are left alone.
+    The files' row groups and the ``spark.sql.files`` settings decide how it is split.
     """
-    df = spark.read.schema(ENVELOPE).parquet(path)
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        df = df.repartition(want)
-    return df
+    return spark.read.schema(ENVELOPE).parquet(path)
 
 
 def stream_envelopes(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
