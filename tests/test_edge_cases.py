@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamtables.functions.scalars import closed_object, integer_text, valid_zone
-from streamtables.operators.routing import validate_requests
+from streamtables.operators.routing import feed, validate_requests
+from streamtables.operators.temporal import as_of_join, spread_spans
 from streamtables.plans.catalog import METRICS
 from streamtables.plans.statements import Insert, StatementSet
 from streamtables.queries.jobs import COPY_SQL, METRICS_COPY
@@ -69,3 +70,28 @@ def test_a_statement_set_keeps_its_settings_and_sources_to_itself(spark, tmp_pat
     run_statement_set(spark, job, {"metrics": f"{tmp_path}/one"}, paths)
     with pytest.raises(ValueError, match="belongs to"):
         run_statement_set(spark, job, {"metrics": f"{tmp_path}/two"}, paths)
+
+
+def test_a_wrong_clock_does_not_multiply_versions(spark):
+    at = lambda day, year=2025: dt.datetime(year, 10, day)
+    facts = spark.createDataFrame([("k", at(5)), ("k", at(20)), ("k", at(1, 9998)), ("k", None), (None, at(5))], "key string, at timestamp")
+    versions = spark.createDataFrame([("k", at(1), at(10), 1), ("k", at(10), None, 2)], "key string, valid_from timestamp, valid_to timestamp, v int")
+    found = as_of_join(facts, versions, ["key"], "at")
+    assert sorted((r["key"] or "", str(r["at"])[:10], r["v"] or 0) for r in found.collect()) == [
+        ("", "2025-10-05", 0), ("k", "2025-10-05", 1), ("k", "2025-10-20", 2), ("k", "9998-10-01", 2), ("k", "None", 0)
+    ]
+    assert spread_spans(versions, facts, ["key"], "at", "valid_from", "valid_to", 86400).count() == 3
+
+
+def test_feed_delivers_while_a_subscription_is_active(spark):
+    at = lambda hour, minute=0: dt.datetime(2025, 10, 20, hour, minute)
+    spans = [(1, at(8, 30), at(10)), (2, at(9), None)]
+    accepted = spark.createDataFrame(
+        [(i, f"c{i}", "p", "s", [{"aid": "a", "cid": "c"}] * 2, a, b) for i, a, b in spans],
+        "request_id bigint, connection_id string, principal string, service string, pairs array<struct<aid:string,cid:string>>,"
+        " active_from timestamp, active_to timestamp",
+    )
+    times = [at(8), at(8, 30), at(9), at(9, 59), at(10), at(23)]
+    messages = spark.createDataFrame([("s.a.c", 0, i, "x", t) for i, t in enumerate(times)], "channel string, src_partition int, src_offset bigint, payload string, timestamp timestamp")
+    found = sorted((r["request_id"], r["src_offset"]) for r in feed(accepted, messages).collect())
+    assert found == [(1, 1), (1, 2), (1, 3), (2, 2), (2, 3), (2, 4), (2, 5)]
