@@ -25,7 +25,7 @@ SIMILARITY = 0.8
 BAND_BITS = 4
 SAMPLED = 3
 #: Texts of a bucket that its others are compared with, beside the most central one.
-FURTHER_PIVOTS = 8
+FURTHER_PIVOTS = 4
 #: Most texts that one verification task holds beside their pivot.
 CHUNK = 200
 
