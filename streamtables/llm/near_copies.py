@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtables.llm.graph import connected_groups, saved
@@ -24,8 +24,11 @@ KMER_WORDS = 5
 SIMILARITY = 0.8
 BAND_BITS = 4
 SAMPLED = 3
-#: Texts of a bucket that its others are compared with, beside the most central one.
-FURTHER_PIVOTS = 4
+#: Texts of a bucket that its others are compared with in the turn after the most central one;
+#: each later turn takes eight times as many.
+FURTHER_PIVOTS = 8
+#: The hash range is cut into so many parts for the profile of a text.
+PROFILE_BITS = 512
 #: Most texts that one verification task holds beside their pivot.
 CHUNK = 200
 
@@ -89,13 +92,33 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     return len(chain) / (total - len(chain))
 
 
+def profiles(rows: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """One line for each text: its number of k-mers, then for each part of the hash range a bit, whether that number is odd there."""
+    part = (hashes >> np.uint64(64 - PROFILE_BITS.bit_length() + 1)).astype(np.int64)
+    counts = np.bincount(rows * PROFILE_BITS + part, minlength=texts * PROFILE_BITS).reshape(texts, PROFILE_BITS)
+    return np.column_stack([counts.sum(axis=1), np.packbits((counts & 1).astype(np.uint8), axis=1).view(np.int64)])
+
+
+def can_be_similar(a: Column, b: Column) -> Column:
+    """False only if the profiles show that two texts differ in too many k-mers.
+
+    Each k-mer that only one of them has changes one bit, so they differ in at least as many
+    k-mers as bits.
+    """
+    bits = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(1, 1 + PROFILE_BITS // 64)), F.lit(0))
+    most = (a[0] + b[0]) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+    return (F.abs(a[0] - b[0]) <= most) & (bits <= most)
+
+
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Id, digest of the word sequence, and band keys of each text that has words."""
+    """Id, digest of the word sequence, band keys and profile of each text that has words."""
     for batch in batches:
         for words in word_slabs(batch.column(1), ALPHANUMERIC, lower=True):
-            rows, keys = ordered_samples(*labelled_kmers(words))
+            kmers = labelled_kmers(words)
+            rows, keys = ordered_samples(*kmers)
             kept = np.flatnonzero(np.diff(words.row_starts))
             cuts = np.append(np.searchsorted(rows, kept), len(rows)).astype(np.int32)
+            lines = profiles(*kmers, len(words.row_starts) - 1)[kept]
             digests = [
                 hashlib.blake2b(words.hashes[words.row_starts[r] : words.row_starts[r + 1]].tobytes(), digest_size=16).digest() for r in kept
             ]
@@ -104,8 +127,9 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch.column(0).take(pa.array(kept + words.first)),
                     pa.array(digests, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys.view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(kept) + 1, dtype=np.int32) * lines.shape[1]), pa.array(lines.ravel())),
                 ],
-                names=["doc_id", "digest", "keys"],
+                names=["doc_id", "digest", "keys", "profile"],
             )
 
 
@@ -157,46 +181,70 @@ def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return spread.groupBy("pivot", "chunk").applyInArrow(verify_chunk, "a bigint, b bigint")
 
 
+def open_comparisons(waiting: DataFrame, groups: DataFrame, picks: int, turn: int) -> tuple[DataFrame, DataFrame]:
+    """What is still to be compared in the buckets that hold texts of several groups.
+
+    ``waiting`` has the ``key`` and ``id`` of texts not yet compared with all others of their
+    bucket. First come the same rows, without the buckets that are settled, with a column
+    ``picked``: about ``picks`` texts of each bucket outside its largest group, or all if there
+    are no more. Then come the pairs of a picked ``pivot`` and a ``member`` of another group that
+    can be similar.
+    """
+    placed = waiting.join(groups, "id", "left").select("key", "id", "profile", F.coalesce("group", "id").alias("group"))
+    sizes = placed.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key")
+    mixed = sizes.agg(F.max_by("group", F.struct("n", "group")).alias("main"), (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
+    chosen = (F.col("group") != F.col("main")) & (F.pmod(F.xxhash64("id", F.lit(turn)), F.col("outside")) < picks)
+    rows = saved(placed.join(mixed, "key").select("key", "id", "profile", "group", chosen.alias("picked")))
+    pivots = rows.where("picked").select(F.col("key").alias("bucket"), F.col("id").alias("pivot"), F.col("group").alias("own"), F.col("profile").alias("its"))
+    alike = (F.col("group") != F.col("own")) & can_be_similar(F.col("profile"), F.col("its"))
+    met = rows.join(pivots, (F.col("key") == F.col("bucket")) & alike).select("pivot", F.col("id").alias("member"))
+    return rows, met
+
+
+def one_way(pairs: DataFrame) -> DataFrame:
+    """Each pair of texts once, as ``low`` and ``high``, with one of the two as its ``pivot``."""
+    return pairs.groupBy(F.least("pivot", "member").alias("low"), F.greatest("pivot", "member").alias("high")).agg(F.min("pivot").alias("pivot"))
+
+
 def near_copy_groups(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``group`` of every document: the smallest id among its near copies.
 
     Texts with the same words count as one from the start, so large groups of exact copies
     cost one comparison. In each band bucket, texts are compared with the one that shares most
-    buckets, usually the original that others were copied from. Texts that this leaves apart
-    are compared with ``FURTHER_PIVOTS`` more texts of each of their buckets.
+    buckets, usually the original that others were copied from. As long as a bucket holds texts
+    of several groups, more of them are compared with all its texts of other groups. In the end
+    any two texts of a bucket are in one group, have been compared, or differ too much by their
+    profiles alone.
 
     Case and punctuation are ignored. Texts under five words are grouped only with texts of
     the same words; a null text or one without words is alone in its group. A null ``doc_id``
     has a null group. Rows with the same id count as one document, with the links of all.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = saved(docs.where("doc_id is not null and text is not null").mapInArrow(sketch, "doc_id bigint, digest binary, keys array<bigint>"))
+    sketches = saved(docs.where("doc_id is not null and text is not null").mapInArrow(sketch, "doc_id bigint, digest binary, keys array<bigint>, profile array<bigint>"))
     firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = sketches.join(firsts, "digest").select("doc_id", "first", "keys")
-    buckets = copies.where("doc_id = first").select(F.explode(F.array_distinct("keys")).alias("key"), F.col("first").alias("id")).distinct()
+    copies = sketches.join(firsts, "digest").select("doc_id", "first", "keys", "profile")
+    buckets = copies.where("doc_id = first").select(F.explode(F.array_distinct("keys")).alias("key"), F.col("first").alias("id"), "profile").distinct()
     shared = buckets.join(buckets.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
     weight = shared.groupBy("id").agg(F.sum("size").alias("weight"))
-    shared = saved(shared.join(weight, "id").select("key", "id", "weight"))
+    shared = saved(shared.join(weight, "id").select("key", "id", "weight", "profile"))
 
     texts = docs.where("text is not null")
-    central = shared.groupBy("key").agg(F.max_by("id", F.struct("weight", "id")).alias("pivot"))
-    pairs = saved(shared.join(central, "key").where("id <> pivot").select("pivot", F.col("id").alias("member")).distinct())
+    central = shared.groupBy("key").agg(F.max_by(F.struct("id", "profile"), F.struct("weight", "id", "profile")).alias("centre"))
+    around = shared.join(central, "key").where(F.struct("id", "profile") != F.col("centre"))
+    alike = (F.col("id") != F.col("centre.id")) & can_be_similar(F.col("profile"), F.col("centre.profile"))
+    pairs = saved(around.where(alike).select(F.col("centre.id").alias("pivot"), F.col("id").alias("member")).distinct())
     links = saved(verified_links(texts, pairs))
 
-    linked = links.select(F.col("b").alias("id"), F.col("a").alias("with")).union(links.select("a", "a")).groupBy("id").agg(F.min("with").alias("with"))
-    apart = shared.join(linked, "id", "left").select("key", "id", F.coalesce("with", "id").alias("with"))
-    others = apart.groupBy("key").agg(
-        F.array(*(F.max_by(F.struct("id", "with"), F.xxhash64("id", F.lit(n))) for n in range(FURTHER_PIVOTS))).alias("pivots")
-    )
-    more = (
-        apart.join(others, "key")
-        .select("id", "with", F.explode("pivots").alias("pivot"))
-        .where("id <> pivot.id and with <> pivot.with")
-        .select(F.greatest("id", "pivot.id").alias("pivot"), F.least("id", "pivot.id").alias("member"))
-        .distinct()
-        .join(pairs.select(F.greatest("pivot", "member").alias("pivot"), F.least("pivot", "member").alias("member")), ["pivot", "member"], "left_anti")
-    )
-    links = links.union(verified_links(texts, saved(more)))
+    waiting, compared, picks, turn = around.select("key", "id", "profile"), one_way(pairs), FURTHER_PIVOTS, 0
+    while True:
+        rows, met = open_comparisons(waiting, connected_groups(links), picks, turn)
+        if rows.isEmpty():
+            break
+        more = saved(one_way(met).join(compared, ["low", "high"], "left_anti"))
+        found = verified_links(texts, more.select("pivot", F.when(F.col("pivot") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("member")))
+        links, compared = links.union(saved(found)), compared.select("low", "high").union(more.select("low", "high"))
+        waiting, picks, turn = rows.where("not picked").select("key", "id", "profile"), 8 * picks, turn + 1
     same = copies.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     groups = connected_groups(links.union(same))
     return documents.select("doc_id").join(groups, F.col("doc_id") == F.col("id"), "left").select(

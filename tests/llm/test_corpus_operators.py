@@ -8,9 +8,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from streamtables.llm import benchmark_leaks, chat_parts, importance_sample, license_templates, mixing, near_copies, quality_rules, repeated_spans, surrogates, warc
+from streamtables.llm.word_arrays import ALPHANUMERIC, word_slabs
 
 DOCS = "doc_id bigint, text string, source string, row string, hashes int, size double"
 
@@ -121,6 +123,32 @@ def test_near_copies_share_a_group(spark):
     assert (groups[4], groups[5], groups[2], groups[None]) == (4, 4, 2, None)
 
 
+def bucket_keys(text):
+    (words,) = word_slabs(pa.array([" ".join(text)]), ALPHANUMERIC, lower=True)
+    rows, hashes = near_copies.labelled_kmers(words)
+    return set(near_copies.ordered_samples(rows, hashes)[1].tolist()), (hashes >> np.uint64(32)).astype(np.uint32)
+
+
+def test_near_copies_are_found_in_buckets_full_of_other_texts(spark):
+    # Made-up forms: one long template filled in differently, each with an edited copy that
+    # shares with its original only buckets of the template.
+    rng, form, texts = random.Random(85), prose(85, 70).split(), []
+    common = bucket_keys(form)[0]
+    for i in range(400):
+        filled = [*form, *prose(1000 + i, 24).split()]
+        keys, kmers = bucket_keys(filled)
+        for _ in range(20):
+            places = rng.sample(range(72, 94), 2)
+            copy = ["changed" if k in places else w for k, w in enumerate(filled)]
+            copied, others = bucket_keys(copy)
+            if keys & copied and keys & copied <= common and near_copies.aligned_similarity(kmers, others) >= near_copies.SIMILARITY:
+                texts += [filled, copy]
+                break
+    assert len(texts) > 40
+    found = near_copies.near_copy_groups(documents(spark, [(i, " ".join(t), "a") for i, t in enumerate(texts)])).collect()
+    assert {r["doc_id"]: r["group"] for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_alignment_needs_the_same_order():
     a = np.arange(100, dtype=np.uint32)
     assert near_copies.aligned_similarity(a, a) == 1
