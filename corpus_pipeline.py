@@ -25,21 +25,31 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return accepted_documents(docs, trusted_documents(jobs.table(spark, sf_dir, "labels")))
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The rows as the struct ``row``, each with a ``key`` made from its id and text."""
+    return docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
+
+
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.
 
-    Of several rows with one id, that with the smallest text stays; all rows without an id do.
+    Rows are told apart by id and text, so other texts with the same id or none are documents of
+    their own. One without an id stays only if no near copy has one. All null texts stay.
     """
-    further = near_copy_groups(docs).where("doc_id <> group").select("doc_id").distinct()
-    order = F.row_number().over(Window.partitionBy("row.doc_id").orderBy("row.text"))
-    first = docs.join(further, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("row")).withColumn("order", order)
-    return first.where("order = 1 or row.doc_id is null").select("row.*")
+    rows = keyed(docs.where("text is not null"))
+    groups = near_copy_groups(rows.select(F.col("key").alias("doc_id"), "row.text")).distinct()
+    ids = rows.select("key", F.col("row.doc_id").alias("id")).distinct().join(groups.withColumnRenamed("doc_id", "key"), "key")
+    first = ids.groupBy("group").agg(F.min_by("key", F.struct(F.col("id").isNull(), "id", "key")).alias("key")).select("key")
+    order = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row")))
+    kept = rows.join(first, "key", "left_semi").withColumn("order", order).where("order = 1")
+    return kept.select("row.*").union(docs.where("text is null"))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark items. A leak in one without an id removes all such."""
-    leaks = benchmark_leaks(docs, jobs.table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking")), "left_anti")
+    """Documents without benchmark items. Rows are told apart by id and text."""
+    rows = keyed(docs)
+    found = benchmark_leaks(rows.select(F.col("key").alias("doc_id"), "row.text"), jobs.table(spark, sf_dir, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from streamtables.llm import benchmark_leaks, chat_parts, importance_sample, license_templates, mixing, near_copies, quality_rules, repeated_spans, surrogates, warc
 from streamtables.llm.word_arrays import ALPHANUMERIC, word_slabs
 
@@ -149,6 +150,18 @@ def test_near_copies_are_found_in_buckets_full_of_other_texts(spark):
     assert {r["doc_id"]: r["group"] for r in found} == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_pipeline_keeps_clean_texts_with_null_or_repeated_ids(spark, tmp_path):
+    item, texts = prose(50, 50), [prose(300 + i, 80) for i in range(5)]
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, texts[0], "a"), (None, f"{texts[1]} {item}", "a"), (7, texts[2], "a"), (7, texts[3], "a"), (8, texts[3], "a"), (None, texts[3], "a"), (7, f"{texts[4]} {item}", "a")]
+    docs = documents(spark, rows)
+    found = corpus_pipeline.near_copies(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in found.collect()} == {r[:2] for r in rows[:4] + rows[6:]}
+    clean = corpus_pipeline.decontaminate(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in clean))) == sorted(str(r[:2]) for r in [rows[0], *rows[2:6]])
+
+
 def test_alignment_needs_the_same_order():
     a = np.arange(100, dtype=np.uint32)
     assert near_copies.aligned_similarity(a, a) == 1
