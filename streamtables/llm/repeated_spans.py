@@ -1,10 +1,9 @@
-"""Repeated passages, byte for byte, found from a sparse set of sorted suffixes.
+"""Repeated passages, byte for byte, found by grouping content-sampled seeds.
 
 A byte is repeated if it lies in a ``MATCH``-byte string that also starts earlier in the
-corpus. Sorting every suffix would write many times the corpus to disk, so suffixes are sampled
-by content: every window of ``MATCH`` bytes names its smallest hashed ``SEED``-byte string, and
-equal windows name the same one wherever they lie. What holds for a sampled suffix is induced
-for the run of windows around it:
+corpus. No suffixes are sorted. Places are sampled by content instead: every window of ``MATCH`` bytes names its smallest hashed ``SEED``-byte string, and
+equal windows name the same one wherever they lie. What holds for a sampled place then settles
+the run of windows around it:
 
 1. seeds that occur once cannot be part of a repeated window;
 2. runs with the same bytes repeat their first occurrence as a whole;
