@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtables.llm import benchmark_leaks, importance_sample, license_templates, mixing, near_copies, quality_rules, repeated_spans, surrogates, warc
+from streamtables.llm import (
+    benchmark_leaks,
+    importance_sample,
+    lexical_search,
+    license_templates,
+    mixing,
+    near_copies,
+    quality_rules,
+    repeated_spans,
+    shared_passages,
+    surrogates,
+    warc,
+    whitening,
+)
 from streamtables.session import run_dir
 
 #: Weights of the sources in a mix, by code point order, repeated from the start as needed.
@@ -82,3 +95,29 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing repeated passages leaves of every document."""
     return repeated_spans.remove_repeats(table(spark, data_dir, "documents")).drop("kept")
+
+
+def without_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the word passages that stand elsewhere too."""
+    return shared_passages.remove_shared_passages(table(spark, data_dir, "documents")).drop("kept")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its whitened components, a row for each component."""
+    vectors = table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), whitening.fixed_point(F.col("embedding")).alias("x"))
+    found = whitening.whiten(vectors)
+    values = F.arrays_zip("whitened", "explained")
+    return found.select(F.col("id").alias("vec_id"), "n", "deviation", "identity_error", F.posexplode(values).alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        "deviation",
+        "value.whitened",
+        "value.explained",
+        "identity_error",
+    )
