@@ -10,7 +10,6 @@ whole only around anchors that occur again, which extends those matches to the e
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from streamtables.llm.graph import saved
 from streamtables.llm.ngram_model import words as split_words
-from streamtables.llm.word_arrays import Words, mix, runs, word_slabs
+from streamtables.llm.word_arrays import Words, runs, word_slabs
 
 WINDOW = 35
 #: A perfect difference cover: each of the 20 differences occurs exactly once.
@@ -54,22 +53,16 @@ def marked(words: Words, lists: pa.ListArray, before: int, after: int) -> np.nda
 
 
 def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """First word and 96 hash bits of every window around a text's listed anchors."""
+    """First word and hash of every window around a text's listed anchors."""
     for batch in batches:
         keys = batch.column(0).to_numpy()
         for words in word_slabs(batch.column(1)):
             near = marked(words, batch.column(2), PERIOD - 1, 0)
             at, hashes = runs(words, WINDOW)
-            other = runs(replace(words, hashes=mix(words.hashes)), WINDOW)[1] >> np.uint64(32)
             used = near[at]
             rows = words.rows[at[used]]
-            columns = [
-                keys[words.first + rows],
-                (at[used] - words.row_starts[rows]).astype(np.int32),
-                hashes[used].view(np.int64),
-                other[used].astype(np.uint32).view(np.int32),
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "at", "same", "same2"])
+            columns = [keys[words.first + rows], (at[used] - words.row_starts[rows]).astype(np.int32), hashes[used].view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "at", "window"])
 
 
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,14 +81,14 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def occurring_again(found: DataFrame, *names: str) -> DataFrame:
-    """The rows whose values in ``names`` occur more than once.
+def occurring_again(found: DataFrame, name: str) -> DataFrame:
+    """The rows whose value in column ``name`` occurs more than once.
 
     Only counts are grouped, partly before the shuffle; the rows meet them in a merge join,
     which Spark splits where one value is very common.
     """
-    again = found.groupBy(*names).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return found.join(again.hint("merge"), [*names])
+    again = found.groupBy(name).agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    return found.join(again.hint("merge"), name)
 
 
 def remove_shared_passages(documents: DataFrame) -> DataFrame:
@@ -107,7 +100,7 @@ def remove_shared_passages(documents: DataFrame) -> DataFrame:
     included. Every row is a document of its own, so rows with the same text lose all their
     windows, whatever their ids. A null text counts as empty. Other columns are not read.
 
-    Equal texts are told by a 64-bit hash and searched once. Column ``kept`` costs a further
+    Equal texts and equal windows are told by 64-bit hashes; equal texts are searched once. Column ``kept`` costs a further
     shuffle of the texts, so leave it out where its digest will do: ``kept_sha256``.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
@@ -116,8 +109,8 @@ def remove_shared_passages(documents: DataFrame) -> DataFrame:
     single = texts.groupBy("key").agg(F.first("text").alias("text"))
     searched = saved(single.join(hits.hint("merge"), "key"))
 
-    around = saved(searched.mapInArrow(windows, "key bigint, at int, same bigint, same2 int"))
-    shared = occurring_again(around, "same", "same2").groupBy("key").agg(F.collect_list("at").alias("windows"))
+    around = searched.mapInArrow(windows, "key bigint, at int, window bigint")
+    shared = occurring_again(around, "window").groupBy("key").agg(F.collect_list("at").alias("windows"))
     parts = searched.select("key", "text").join(shared.hint("merge"), "key").mapInArrow(cut, "key bigint, cut_text string, cut_words bigint")
     parts = parts.select("key", "cut_text", "cut_words", F.sha2("cut_text", 256).alias("cut_sha256"))
 
