@@ -42,14 +42,28 @@ def _lit(c) -> Column:
     return c if isinstance(c, Column) else F.lit(c)
 
 
+#: A JSON number outside strings, after everything that precedes it.
+_NUMBER_AFTER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?<![:\[,\s])[0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def closed_object(text) -> Column:
-    """The text if it ends as a JSON object does, else NULL.
+    """The text if it is exactly one JSON object, else NULL.
 
     Spark's JSON functions stop at the end of the first value, so they accept an object
-    that other text follows.
+    that other text follows. As the first item of a longer array it has to end properly.
     """
     text = _col(text)
-    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), text)
+    items = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0,0,0]")))
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (items == 4), text)
+
+
+def exact_numbers(text) -> Column:
+    """JSON text with its numbers as strings, which keep the digits as written.
+
+    Spark's JSON functions print numbers anew (``21.50`` as ``21.5``). Names and strings stay
+    as they are. Text that is not JSON may become so; check it before.
+    """
+    return F.regexp_replace(_col(text), F.lit(_NUMBER_AFTER), F.lit('$1"$2"'))
 
 
 def epoch_to_local(ms, zone) -> Column:
@@ -149,18 +163,31 @@ def integer_text(text) -> Column:
 
 # ---------------------------------------------------------------- JSON properties
 
-_MEMBER_TYPE = "map<string,variant>"
 _LENIENT = {"allowUnquotedFieldNames": "true"}
-_NUMBER_LITERAL = r"(-?[0-9][0-9.eE+-]*)"
 
 
-def json_members(text) -> Column:
+def _only_object(text: Column, members: str) -> Column:
+    """The text's members if it is one object; see ``closed_object`` for the other items."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",{},{},{}]")), f"array<map<string,{members}>>", _LENIENT)
+    return F.when(F.size(items) == 4, F.get(items, F.lit(0)))
+
+
+def _as_variant(text: Column) -> Column:
+    nested = text.startswith("{") | text.startswith("[")
+    return F.when(text.isNull(), F.parse_json(F.lit("null"))).when(nested, F.try_parse_json(text)).otherwise(text.cast("variant"))
+
+
+def json_members(text, literal_numbers: bool = True) -> Column:
     """Top-level members of a JSON object text, as a map of name to variant.
 
     Parsed leniently (unquoted member names accepted). NULL when the text is not one
-    JSON object. Repeated names stay as repeated entries, in document order.
+    JSON object. Repeated names stay as repeated entries, in document order. Numbers are
+    strings of their digits as written, unless ``literal_numbers`` is false. A member that
+    holds an object with a repeated name is NULL, and the others are kept.
     """
-    return F.from_json(_col(text), _MEMBER_TYPE, _LENIENT)
+    text = exact_numbers(text) if literal_numbers else _col(text)
+    one_by_one = F.transform_values(_only_object(text, "string"), lambda _, v: _as_variant(v))
+    return F.coalesce(_only_object(text, "variant"), one_by_one)
 
 
 def last_member(members: Column, name) -> Column:
@@ -183,53 +210,24 @@ def variant_kind(v: Column) -> Column:
     )
 
 
-def _name_pattern(name: Column) -> Column:
-    return F.concat(F.lit('[{,]\\s*(?:"\\Q'), name, F.lit('\\E"|\\Q'), name, F.lit("\\E)\\s*:\\s*"))
-
-
-def _literal_candidates(text: Column, name: Column, unwrapped: Column, in_array: Column) -> Column:
-    head = _name_pattern(name)
-    inner = F.when(
-        unwrapped, F.lit('\\{(?:[^{}]*?,)?\\s*(?:"value"|value)\\s*:\\s*')
-    ).otherwise(F.lit(""))
-    open_arr = F.when(in_array, F.lit("\\[\\s*")).otherwise(F.lit(""))
-    pattern = F.concat(head, inner, open_arr, F.lit(_NUMBER_LITERAL))
-    return F.regexp_extract_all(text, pattern, F.lit(1))
-
-
-def property_text(text, members: Column, name) -> Column:
+def property_text(members: Column, name) -> Column:
     """Value of member ``name`` of a JSON object, by the getJsonField rules.
 
-    The last occurrence of the member counts. An object member gives its ``value`` member
-    instead. Then a string gives its text, a number its literal text as written, a
-    boolean ``true``/``false``, an array of exactly one scalar that element's text, and
-    anything else (missing, null, objects, longer arrays) NULL.
+    ``members`` is what ``json_members`` gives. The last occurrence of the member counts. An
+    object member gives its ``value`` member instead. Then a string gives its text, a number
+    its literal text as written, a boolean ``true``/``false``, an array of exactly one scalar
+    that element's text, and anything else (missing, null, objects, longer arrays) NULL.
     """
-    text = _col(text)
-    name = _lit(name)
     v = last_member(members, name)
-    unwrapped = F.schema_of_variant(v).startswith("OBJECT")
-    inner = F.when(unwrapped, F.try_variant_get(v, "$.value", "variant")).otherwise(v)
-    arr = F.try_variant_get(inner, "$", "array<variant>")
-    in_array = arr.isNotNull()
-    x = F.when(in_array, F.when(F.size(arr) == 1, F.try_element_at(arr, F.lit(1)))).otherwise(inner)
-    kind = F.schema_of_variant(x)
-    scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID"))
-    normal = F.try_variant_get(x, "$", "string")
-    fractional = kind.startswith("DECIMAL") | (kind == "DOUBLE") | (kind == "FLOAT")
-    as_double = F.try_variant_get(x, "$", "double")
-    literals = F.filter(
-        _literal_candidates(text, name, unwrapped, in_array),
-        lambda c: c.try_cast("double") == as_double,
-    )
-    exact = F.when(fractional, F.try_element_at(literals, F.lit(-1)))
-    return F.when(x.isNotNull() & scalar, F.coalesce(exact, normal))
+    inner = F.when(F.schema_of_variant(v).startswith("OBJECT"), F.try_variant_get(v, "$.value", "variant")).otherwise(v)
+    items = F.try_variant_get(inner, "$", "array<variant>")
+    x = F.when(items.isNotNull(), F.when(F.size(items) == 1, F.get(items, F.lit(0)))).otherwise(inner)
+    return F.when(F.schema_of_variant(x).isin("STRING", "BOOLEAN"), F.try_variant_get(x, "$", "string"))
 
 
 def json_field(text, name) -> Column:
     """``getJsonField(json, field)`` over a JSON text column."""
-    text = _col(text)
-    return property_text(text, json_members(text), name)
+    return property_text(json_members(text), name)
 
 
 # ---------------------------------------------------------------- SQL registration
@@ -261,11 +259,24 @@ _SQL_FUNCTIONS = [
           WHEN btrim(text, ' \t\n\r\f\u000B') = '-Infinity' THEN double('-Infinity')
         END""",
     # getJsonField, built from small steps that Catalyst inlines.
+    r"""CREATE OR REPLACE TEMPORARY FUNCTION json_literal(json STRING)
+        RETURNS STRING
+        RETURN concat('[', regexp_replace(json, '%s', '$1"$2"'), ',{},{},{}]')"""
+    % _NUMBER_AFTER.replace("\\", "\\\\"),
+    r"""CREATE OR REPLACE TEMPORARY FUNCTION json_member_map(json STRING)
+        RETURNS MAP<STRING, VARIANT>
+        RETURN coalesce(
+          CASE WHEN size(from_json(json_literal(json), 'array<map<string,variant>>', map('allowUnquotedFieldNames', 'true'))) = 4
+            THEN from_json(json_literal(json), 'array<map<string,variant>>', map('allowUnquotedFieldNames', 'true'))[0] END,
+          CASE WHEN size(from_json(json_literal(json), 'array<map<string,string>>', map('allowUnquotedFieldNames', 'true'))) = 4
+            THEN transform_values(
+              from_json(json_literal(json), 'array<map<string,string>>', map('allowUnquotedFieldNames', 'true'))[0],
+              (k, v) -> CASE WHEN v IS NULL THEN parse_json('null')
+                             WHEN startswith(v, '{') OR startswith(v, '[') THEN try_parse_json(v)
+                             ELSE CAST(v AS VARIANT) END) END)""",
     r"""CREATE OR REPLACE TEMPORARY FUNCTION json_member(json STRING, field STRING)
         RETURNS VARIANT
-        RETURN try_element_at(filter(map_entries(
-                 from_json(json, 'map<string,variant>', map('allowUnquotedFieldNames', 'true'))),
-                 e -> e.key = field), -1).value""",
+        RETURN try_element_at(filter(map_entries(json_member_map(json)), e -> e.key = field), -1).value""",
     r"""CREATE OR REPLACE TEMPORARY FUNCTION json_unwrap(v VARIANT)
         RETURNS VARIANT
         RETURN CASE WHEN schema_of_variant(v) LIKE 'OBJECT%' THEN try_variant_get(v, '$.value', 'variant')
@@ -275,27 +286,10 @@ _SQL_FUNCTIONS = [
         RETURN CASE WHEN try_variant_get(v, '$', 'array<variant>') IS NULL THEN v
                     WHEN size(try_variant_get(v, '$', 'array<variant>')) = 1
                       THEN try_element_at(try_variant_get(v, '$', 'array<variant>'), 1) END""",
-    r"""CREATE OR REPLACE TEMPORARY FUNCTION json_scalar_text(
-          json STRING, field STRING, x VARIANT, unwrapped BOOLEAN, in_array BOOLEAN)
+    r"""CREATE OR REPLACE TEMPORARY FUNCTION json_scalar(v VARIANT)
         RETURNS STRING
-        RETURN CASE WHEN x IS NOT NULL AND NOT (schema_of_variant(x) LIKE 'OBJECT%'
-                      OR schema_of_variant(x) LIKE 'ARRAY%' OR schema_of_variant(x) = 'VOID')
-          THEN coalesce(
-            CASE WHEN schema_of_variant(x) LIKE 'DECIMAL%' OR schema_of_variant(x) IN ('DOUBLE', 'FLOAT')
-              THEN try_element_at(filter(
-                regexp_extract_all(json, concat(
-                  '[{,]\\s*(?:"\\Q', field, '\\E"|\\Q', field, '\\E)\\s*:\\s*',
-                  CASE WHEN unwrapped THEN '\\{(?:[^{}]*?,)?\\s*(?:"value"|value)\\s*:\\s*' ELSE '' END,
-                  CASE WHEN in_array THEN '\\[\\s*' ELSE '' END,
-                  '(-?[0-9][0-9.eE+-]*)'), 1),
-                c -> try_cast(c AS DOUBLE) = try_variant_get(x, '$', 'double')), -1)
-            END,
-            try_variant_get(x, '$', 'string'))
-          END""",
+        RETURN CASE WHEN schema_of_variant(v) IN ('STRING', 'BOOLEAN') THEN try_variant_get(v, '$', 'string') END""",
     r"""CREATE OR REPLACE TEMPORARY FUNCTION getJsonField(json STRING, field STRING)
         RETURNS STRING
-        RETURN json_scalar_text(json, field,
-          json_single(json_unwrap(json_member(json, field))),
-          coalesce(schema_of_variant(json_member(json, field)) LIKE 'OBJECT%', false),
-          try_variant_get(json_unwrap(json_member(json, field)), '$', 'array<variant>') IS NOT NULL)""",
+        RETURN json_scalar(json_single(json_unwrap(json_member(json, field))))""",
 ]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from streamtables.functions.scalars import integer_text, ms_instant
+from streamtables.functions.scalars import closed_object, exact_numbers, ms_instant
 from streamtables.plans.specs import TableSpec
 from streamtables.sources.decode import message_text, typed_member
 
@@ -35,14 +35,14 @@ def decode_changelog(envelopes: DataFrame, spec: TableSpec, carry: Sequence[str]
     """
     keys = list(spec.primary_key)
     values = [f for f in spec.physical if f.name not in keys]
-    key_members = F.from_json(message_text(F.col("key")), "map<string,variant>")
+    key_members = F.from_json(closed_object(message_text(F.col("key"))), "map<string,variant>")
     text = message_text(F.col("value"))
     schema = StructType([StructField(f.name, StringType()) for f in values])
     staged = envelopes.select(
         *[_string_member(key_members, k).alias(k) for k in keys],
         F.col("value").isNull().alias("deleted"),
-        F.json_object_keys(text).alias("__keys"),
-        F.from_json(text, schema).alias("__v"),
+        closed_object(text).isNotNull().alias("__object"),
+        F.from_json(exact_numbers(text), schema).alias("__v"),
         "partition",
         "offset",
         "timestamp",
@@ -51,7 +51,7 @@ def decode_changelog(envelopes: DataFrame, spec: TableSpec, carry: Sequence[str]
     ok = F.lit(True)
     for k in keys:
         ok = ok & F.col(k).isNotNull()
-    staged = staged.where(ok & (F.col("deleted") | F.col("__keys").isNotNull()))
+    staged = staged.where(ok & (F.col("deleted") | F.col("__object")))
     return staged.select(
         *keys,
         "deleted",
@@ -175,7 +175,3 @@ def encode_keyed(df: DataFrame, keys: Sequence[str], value_cols: Sequence[str],
     if deleted is not None:
         value = F.when(~deleted, value)
     return df.select(key.alias("key_json"), value.alias("value_json"), *[c for c in df.columns])
-
-
-def integer_member(text: Column) -> Column:
-    return integer_text(text)

@@ -1,8 +1,8 @@
 """JSON message decoding into a table's physical columns, and its reject report.
 
 Decoding is one ``from_json`` per message into string-typed members (exact, case-
-sensitive names; a repeated member counts by its last occurrence), plus
-``json_object_keys`` to tell ``{}`` from malformed or non-object text. Typed columns are
+sensitive names; a repeated member counts by its last occurrence; numbers keep their digits
+as written), plus a check that the text is exactly one object. Typed columns are
 then derived from the member text with lenient casts, so ``"on": "12"`` reads as 12 and
 bad text becomes NULL instead of failing the stream.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from streamtables.functions.scalars import closed_object, integer_text, reading_double
+from streamtables.functions.scalars import closed_object, exact_numbers, integer_text, reading_double
 from streamtables.plans.specs import TableSpec
 
 _INTEGER_TYPES = {"BIGINT": "bigint", "INT": "int", "INTEGER": "int", "SMALLINT": "smallint", "TINYINT": "tinyint"}
@@ -73,7 +73,7 @@ def decode(
 
     Messages whose value is NULL, not UTF-8, malformed or not a JSON object are skipped
     when ``ignore_parse_errors`` (the spec's setting by default), else they fail the job.
-    Missing or null members give NULL, or fail the job when ``fail_on_missing_field``.
+    Missing or null members give NULL; missing ones fail the job when ``fail_on_missing_field``.
     Computed columns are added by ``with_computed``. ``carry`` keeps envelope columns
     as extra columns: output name to envelope column name or expression, for example
     ``{"src_timestamp": "timestamp"}``.
@@ -85,10 +85,10 @@ def decode(
     staged = envelopes.select(
         *[F.col(c) for c in ("partition", "offset", "timestamp", "topic", "key")],
         *[(F.col(src) if isinstance(src, str) else src).alias(dst) for dst, src in carry.items()],
-        F.json_object_keys(closed_object(text)).alias("__keys"),
-        F.from_json(text, _member_schema(spec)).alias("__m"),
+        closed_object(text).alias("__object"),
+        F.from_json(exact_numbers(text), _member_schema(spec)).alias("__m"),
     )
-    is_object = F.col("__keys").isNotNull()
+    is_object = F.col("__object").isNotNull()
     if ignore:
         staged = staged.where(is_object)
     else:
@@ -100,9 +100,8 @@ def decode(
             )
         )
     if strict_fields:
-        complete = F.lit(True)
-        for n in spec.physical_names:
-            complete = complete & F.col(f"__m.{n}").isNotNull()
+        names = F.array(*[F.lit(n) for n in spec.physical_names])
+        complete = F.size(F.array_except(names, F.json_object_keys("__object"))) == 0
         staged = staged.where(
             F.when(complete, F.lit(True)).otherwise(
                 F.raise_error(F.concat(F.lit(f"missing field in {spec.topic} at offset "),
@@ -147,7 +146,7 @@ def reject_reasons(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
         value.alias("raw"),
         text.alias("__text"),
         F.json_object_keys(closed_object(text)).alias("__keys"),
-        F.from_json(text, _member_schema(spec)).alias("__m"),
+        F.from_json(exact_numbers(text), _member_schema(spec)).alias("__m"),
     )
     missing = F.array_compact(
         F.array(*[F.when(~F.array_contains("__keys", n), F.lit(n)) for n in names])
@@ -189,4 +188,4 @@ def rejects(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
 
 def skipped(value: Column) -> Column:
     """True for messages the lenient decoder skips (NULL, non-UTF-8, non-object)."""
-    return F.json_object_keys(closed_object(message_text(value))).isNull()
+    return closed_object(message_text(value)).isNull()

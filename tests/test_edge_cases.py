@@ -95,3 +95,32 @@ def test_feed_delivers_while_a_subscription_is_active(spark):
     messages = spark.createDataFrame([("s.a.c", 0, i, "x", t) for i, t in enumerate(times)], "channel string, src_partition int, src_offset bigint, payload string, timestamp timestamp")
     found = sorted((r["request_id"], r["src_offset"]) for r in feed(accepted, messages).collect())
     assert found == [(1, 1), (1, 2), (1, 3), (2, 2), (2, 3), (2, 4), (2, 5)]
+
+
+def test_decoding_takes_exactly_one_object_and_keeps_number_text(spark):
+    # made-up metric messages: text, and the value and time that they give if they count
+    cases = [
+        ('{"value":21.50,"on":12}', ("21.50", 12)),
+        ('{"value":1e3,"on":"+7"}', ("1e3", 7)),
+        ('{"value":-0,"on":1.0}', ("-0", None)),
+        ('{"value":"a \\" 1.50","on":null}', ('a " 1.50', None)),
+        (' {"value":true}\n', ("true", None)),
+        ('{"value":"%s"}' % ("x\\\\1" * 20_000), ("x\\1" * 20_000, None)),
+        ('{"aid":"b"} {"aid":"c"}', None),
+        ('{"aid":"b"} junk}', None),
+        ('{"aid":"b"},{"aid":"c"}', None),
+        ('{"value":01}', None),
+        ('"text"', None),
+    ]
+    rows = [(None, text.encode(), "metrics", 0, i, dt.datetime(2025, 10, 20)) for i, (text, _) in enumerate(cases)]
+    envelopes = spark.createDataFrame(rows, ENVELOPE)
+    got = {r["offset"]: (r["value"], r["on"]) for r in decode(envelopes, METRICS).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases) if want}
+
+
+def test_strict_decoding_refuses_missing_members_but_takes_null(spark):
+    full = '{"aid":null,"value":"1","on":1,"cid":"c","systemon":2,"dataType":"Number"}'
+    rows = lambda text: spark.createDataFrame([(None, text.encode(), "metrics", 0, 0, dt.datetime(2025, 10, 20))], ENVELOPE)
+    assert decode(rows(full), METRICS, fail_on_missing_field=True).first()["aid"] is None
+    with pytest.raises(Exception, match="missing field"):
+        decode(rows(full.replace('"aid":null,', "")), METRICS, fail_on_missing_field=True).collect()

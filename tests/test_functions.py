@@ -52,6 +52,12 @@ JSON_CASES = [
     ("{a:1.50}", "a", "1.50"),
     ('{"a":[2.50]}', "a", "2.50"),
     ('{"a":', "a", None),
+    ('{"a":-0}', "a", "-0"),
+    ('{"b":"} 2.5","c":{"d":[1]},"a":{"type":"P","value":1.50}}', "a", "1.50"),
+    ('{a1:2.0, a:"x 1.0 \\" 5"}', "a", 'x 1.0 " 5'),
+    ('{"b":{"x":1,"x":2},"a":1e3}', "a", "1e3"),
+    ('{"a":1} {"a":2}', "a", None),
+    ('{"a":1} junk}', "a", None),
 ]
 
 
