@@ -1,4 +1,7 @@
-"""The platform's table definitions: metrics, metrics-copy and the component registry."""
+"""The platform's table definitions: metrics, metrics-copy and the component registry.
+
+``METRICS_COPY_RESOURCES`` declares the copy job as the platform's resource documents do.
+"""
 
 from __future__ import annotations
 
@@ -68,3 +71,41 @@ COMPONENTS = TableSpec(
     startup_mode="earliest-offset",
     properties=_BROKERS,
 )
+
+
+def _readings_resource(name: str) -> dict:
+    """A topic of readings as a table resource."""
+    return {
+        "kind": "SqlTable",
+        "metadata": {"name": name},
+        "spec": {
+            "connector": "kafka",
+            "fields": {
+                "aid": "STRING",
+                "cid": "STRING",
+                "dataType": "STRING",
+                "on": "BIGINT",
+                "systemon": "BIGINT",
+                "value": "STRING",
+                "dvalue": "AS CAST(`value` AS DOUBLE)",
+                "ts": "AS epoch2SQL(`on`, 'Europe/Berlin')",
+                "watermark": "FOR `ts` AS `ts` - INTERVAL '5' SECOND",
+            },
+            "kafka": {"topic": name, "properties": _BROKERS, "scan.startup.mode": "latest-offset"},
+            "value": {"format": "json", "json.fail-on-missing-field": False, "json.ignore-parse-errors": True},
+        },
+    }
+
+
+METRICS_COPY_RESOURCES = (
+    _readings_resource("metrics"),
+    _readings_resource("metrics-copy"),
+    {
+        "kind": "SqlStatementSet",
+        "metadata": {"name": "metrics-copy-job"},
+        "spec": {
+            "sqlstatements": ["INSERT INTO `metrics-copy` SELECT aid, cid, dataType, `on`, systemon, `value` FROM metrics;"],
+            "tables": ["metrics", "metrics-copy"],
+        },
+    },
+)

@@ -6,26 +6,44 @@ or metadata (read from the envelope, such as ``partition`` and ``offset``). One
 clause declares the event-time column and its tolerated disorder.
 
 ``TableSpec.from_resource`` accepts the resource shape of the platform's table objects:
-``fields`` as an ordered list of one-entry maps, or as a plain map (whose order is kept as
-given), with the reserved key ``watermark``.
+``fields`` as an ordered list of one-entry maps, or as a plain map, whose fields count in name
+order, with the reserved key ``watermark``.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass, field
 from typing import Any, Mapping
 
+from streamtables.sources.formats import FORMATS
+
 CONNECTORS = ("kafka", "upsert-kafka")
+STARTUP_MODES = ("earliest-offset", "latest-offset", "group-offsets", "timestamp", "specific-offsets")
+_POSITIONS = {"timestamp": "scan.startup.timestamp-millis", "specific-offsets": "scan.startup.specific-offsets"}
 METADATA_KEYS = ("key", "topic", "partition", "offset", "timestamp")
 
 _WATERMARK = re.compile(
     r"^\s*FOR\s+`?(?P<col>[^`\s]+)`?\s+AS\s+`?(?P=col)`?\s*-\s*INTERVAL\s+'(?P<n>[0-9.]+)'\s+(?P<unit>[A-Za-z]+)\s*$",
     re.IGNORECASE,
 )
+_QUOTED = re.compile(r"('(?:[^']|'')*')")
 _METADATA = re.compile(r"^\s*(?P<type>.+?)\s+METADATA(\s+FROM\s+'(?P<key>\w+)')?(\s+VIRTUAL)?\s*$", re.IGNORECASE)
 
 
+def lenient_casts(expr: str) -> str:
+    """The expression with casts that give NULL for text they can't convert.
+
+    One bad reading must not stop a stream. A column cast to DOUBLE is read as readings are.
+    """
+    parts = _QUOTED.split(expr)
+    for i in range(0, len(parts), 2):
+        parts[i] = re.sub(r"\bCAST\s*\(\s*(`[^`]+`|\w+)\s+AS\s+DOUBLE\s*\)", r"parse_double(\1)", parts[i], flags=re.IGNORECASE)
+        parts[i] = re.sub(r"\bCAST\s*\(", "TRY_CAST(", parts[i], flags=re.IGNORECASE)
+    return "".join(parts)
+
+
 @dataclass(frozen=True)
 class Field:
     """One column of a table: physical, computed or envelope metadata."""
@@ -48,7 +66,7 @@ class Field:
         """A field from its declaration text: ``TYPE``, ``AS expr`` or ``TYPE METADATA``."""
         text = str(text).strip()
         if text[:3].upper() == "AS ":
-            return Field(name, expr=text[3:].strip())
+            return Field(name, expr=lenient_casts(text[3:].strip()))
         m = _METADATA.match(text)
         if m:
             key = m.group("key") or name
@@ -84,6 +102,7 @@ class TableSpec:
     ignore_parse_errors: bool = True
     fail_on_missing_field: bool = False
     startup_mode: str = "latest-offset"
+    startup_position: str | int | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -93,8 +112,11 @@ class TableSpec:
             raise ValueError(f"table {self.name!r}: no fields")
         if not self.topic:
             raise ValueError(f"table {self.name!r}: no topic")
-        if not self.value_format:
-            raise ValueError(f"table {self.name!r}: no value format")
+        for kind, chosen in (("value", self.value_format), ("key", self.key_format or "json")):
+            if chosen not in FORMATS:
+                raise ValueError(f"table {self.name!r}: {kind} format {chosen!r} is not one of {FORMATS}")
+        if self.value_format == "raw" and len(self.physical) != 1:
+            raise ValueError(f"table {self.name!r}: a raw message holds exactly one physical column")
         names = [f.name for f in self.fields]
         if len(set(names)) != len(names):
             raise ValueError(f"table {self.name!r}: repeated field names")
@@ -129,10 +151,21 @@ class TableSpec:
         """Options for Spark's Kafka source or sink, ``properties.*`` forwarded."""
         opts = {f"kafka.{k}": str(v) for k, v in self.properties.items()}
         opts["subscribe"] = self.topic
-        mode = self.startup_mode
-        if mode in ("earliest-offset", "latest-offset"):
-            opts["startingOffsets"] = mode.split("-")[0]
-        return opts
+        return opts | self.start_options()
+
+    def start_options(self) -> dict[str, str]:
+        """Where Spark's Kafka source begins, for every startup mode.
+
+        ``group-offsets`` has no counterpart, as Spark keeps positions in its checkpoints; such
+        a table starts at the latest offset.
+        """
+        if self.startup_mode == "timestamp":
+            return {"startingTimestamp": str(int(self.startup_position))}
+        if self.startup_mode == "specific-offsets":
+            # partition:0,offset:42;partition:1,offset:300
+            pairs = [dict(f.split(":") for f in p.split(",")) for p in str(self.startup_position).split(";") if p]
+            return {"startingOffsets": json.dumps({self.topic: {p["partition"]: int(p["offset"]) for p in pairs}})}
+        return {"startingOffsets": "earliest" if self.startup_mode == "earliest-offset" else "latest"}
 
     @classmethod
     def from_resource(cls, resource: Mapping[str, Any]) -> "TableSpec":
@@ -146,7 +179,7 @@ class TableSpec:
         if not raw:
             raise ValueError(f"table {name!r}: fields are required")
         entries: dict[str, str] = {}
-        items = raw.items() if isinstance(raw, Mapping) else [kv for e in raw for kv in dict(e).items()]
+        items = sorted(raw.items()) if isinstance(raw, Mapping) else [kv for e in raw for kv in dict(e).items()]
         for k, v in items:
             entries[str(k)] = str(v)  # a repeated name keeps its first position, last text
         wm = entries.pop("watermark", None)
@@ -162,7 +195,11 @@ class TableSpec:
         props = dict(kafka.get("properties") or {})
         if "bootstrap.servers" not in props:
             raise ValueError(f"table {name!r}: kafka.properties.bootstrap.servers is required")
-        fmt = value["format"]
+        fmt, mode = value["format"], kafka.get("scan.startup.mode", "group-offsets")
+        if mode not in STARTUP_MODES:
+            raise ValueError(f"table {name!r}: scan.startup.mode {mode!r} is not one of {STARTUP_MODES}")
+        if mode in _POSITIONS and _POSITIONS[mode] not in kafka:
+            raise ValueError(f"table {name!r}: scan.startup.mode {mode} needs {_POSITIONS[mode]}")
         key = dict(spec.get("key") or {})
         return cls(
             name=name,
@@ -175,7 +212,8 @@ class TableSpec:
             watermark=parse_watermark(wm) if wm else None,
             ignore_parse_errors=_flag(value.get(f"{fmt}.ignore-parse-errors"), False),
             fail_on_missing_field=_flag(value.get(f"{fmt}.fail-on-missing-field"), False),
-            startup_mode=kafka.get("scan.startup.mode", "group-offsets"),
+            startup_mode=mode,
+            startup_position=kafka.get(_POSITIONS.get(mode, "")),
             properties=props,
         )
 

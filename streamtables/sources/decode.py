@@ -1,6 +1,6 @@
-"""JSON message decoding into a table's physical columns, and its reject report.
+"""Message decoding into a table's physical columns, and its reject report.
 
-Decoding is one ``from_json`` per message into string-typed members (exact, case-
+Decoding JSON is one ``from_json`` per message into string-typed members (exact, case-
 sensitive names; a repeated member counts by its last occurrence; numbers keep their digits
 as written), plus a check that the text is exactly one object. Typed columns are
 then derived from the member text with lenient casts, so ``"on": "12"`` reads as 12 and
@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from streamtables.functions.scalars import closed_object, exact_numbers, integer_text, reading_double
 from streamtables.plans.specs import TableSpec
+from streamtables.sources.formats import csv_fields
 
 _INTEGER_TYPES = {"BIGINT": "bigint", "INT": "int", "INTEGER": "int", "SMALLINT": "smallint", "TINYINT": "tinyint"}
 _FLOAT_TYPES = {"DOUBLE": "double", "FLOAT": "float", "REAL": "float"}
@@ -61,6 +62,17 @@ def _member_schema(spec: TableSpec) -> StructType:
     return StructType([StructField(n, StringType()) for n in spec.physical_names])
 
 
+def message_members(text: Column, spec: TableSpec) -> tuple[Column, Column]:
+    """A struct with the text of each physical column, and what is NULL if the text is malformed."""
+    names = spec.physical_names
+    if spec.value_format == "csv":
+        fields = csv_fields(text, len(names))
+        return F.struct(*[F.get(fields, F.lit(i)).alias(n) for i, n in enumerate(names)]), fields
+    if spec.value_format == "raw":
+        return F.struct(text.alias(names[0])), text
+    return F.from_json(exact_numbers(text), _member_schema(spec)), closed_object(text)
+
+
 def decode(
     envelopes: DataFrame,
     spec: TableSpec,
@@ -71,7 +83,7 @@ def decode(
 ) -> DataFrame:
     """Parse each message into the spec's physical and metadata columns, in field order.
 
-    Messages whose value is NULL, not UTF-8, malformed or not a JSON object are skipped
+    Messages whose value is NULL, not UTF-8 or malformed (for JSON: not one object) are skipped
     when ``ignore_parse_errors`` (the spec's setting by default), else they fail the job.
     Missing or null members give NULL; missing ones fail the job when ``fail_on_missing_field``.
     Computed columns are added by ``with_computed``. ``carry`` keeps envelope columns
@@ -81,14 +93,14 @@ def decode(
     ignore = spec.ignore_parse_errors if ignore_parse_errors is None else ignore_parse_errors
     strict_fields = spec.fail_on_missing_field if fail_on_missing_field is None else fail_on_missing_field
     carry = dict(carry or {})
-    text = message_text(F.col("value"))
+    members, well_formed = message_members(message_text(F.col("value")), spec)
     staged = envelopes.select(
         *[F.col(c) for c in ("partition", "offset", "timestamp", "topic", "key")],
         *[(F.col(src) if isinstance(src, str) else src).alias(dst) for dst, src in carry.items()],
-        closed_object(text).alias("__object"),
-        F.from_json(exact_numbers(text), _member_schema(spec)).alias("__m"),
+        well_formed.alias("__message"),
+        members.alias("__m"),
     )
-    is_object = F.col("__object").isNotNull()
+    is_object = F.col("__message").isNotNull()
     if ignore:
         staged = staged.where(is_object)
     else:
@@ -99,9 +111,9 @@ def decode(
                                        F.col("offset").cast("string")))
             )
         )
-    if strict_fields:
+    if strict_fields and spec.value_format == "json":
         names = F.array(*[F.lit(n) for n in spec.physical_names])
-        complete = F.size(F.array_except(names, F.json_object_keys("__object"))) == 0
+        complete = F.size(F.array_except(names, F.json_object_keys("__message"))) == 0
         staged = staged.where(
             F.when(complete, F.lit(True)).otherwise(
                 F.raise_error(F.concat(F.lit(f"missing field in {spec.topic} at offset "),

@@ -69,8 +69,7 @@ def start_from(envelopes: DataFrame, mode: str, position=None) -> DataFrame:
     ``timestamp``: per partition, from the first offset whose timestamp is at or after
     ``position`` (a TIMESTAMP literal or ``datetime``) onward. ``specific-offsets``:
     ``position`` maps partition to starting offset; other partitions start at the earliest.
-    On a live Kafka source the same choices are ``startingOffsets`` /
-    ``startingTimestamp`` options (see ``kafka_start_options``).
+    On a live Kafka source the same choices are options (see ``TableSpec.start_options``).
     """
     mode = mode.replace("-offset", "").replace("_", "-")
     if mode == "earliest":
@@ -101,17 +100,3 @@ def start_from(envelopes: DataFrame, mode: str, position=None) -> DataFrame:
         )
         return envelopes.where(start.isNull() | (F.col("offset") >= start))
     raise ValueError(f"unknown start mode {mode!r}")
-
-
-def kafka_start_options(mode: str, position=None, topic: str | None = None) -> dict[str, str]:
-    """Kafka source options for a start position."""
-    import json
-
-    mode = mode.replace("-offset", "")
-    if mode in ("earliest", "latest"):
-        return {"startingOffsets": mode}
-    if mode == "timestamp":
-        return {"startingTimestamp": str(int(position))}
-    if mode in ("specific-offsets", "specific"):
-        return {"startingOffsets": json.dumps({topic: {str(p): int(o) for p, o in dict(position).items()}})}
-    raise ValueError(f"unknown start mode {mode!r}")

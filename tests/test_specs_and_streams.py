@@ -31,8 +31,8 @@ RESOURCE = {
 
 def test_spec_from_resource():
     spec = TableSpec.from_resource(RESOURCE)
-    assert spec.column_names == ["aid", "value", "dvalue", "on", "ts"]
-    assert spec.physical_names == ["aid", "value", "on"]
+    assert spec.column_names == ["aid", "dvalue", "on", "ts", "value"]
+    assert spec.physical_names == ["aid", "on", "value"]
     assert spec.watermark == ("ts", "5 seconds")
     assert spec.ignore_parse_errors and not spec.fail_on_missing_field
     assert spec.kafka_options()["startingOffsets"] == "latest"
