@@ -222,26 +222,6 @@ def dedup_envelopes(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def message_digest() -> "F.Column":
-    """SHA-256 of (key, value) bytes; NULL keys hash apart from empty keys."""
-    key = F.when(F.col("key").isNull(), F.lit(b"\x01")).otherwise(F.concat(F.lit(b"\x00"), F.col("key")))
-    return F.sha2(F.concat(key, F.lit(b"\x00"), F.coalesce(F.col("value"), F.lit(b""))), 256)
-
-
-def dedup_stream(envelopes: DataFrame, remember: str | None = None) -> DataFrame:
-    """Streaming re-delivery filter: the first of every (partition, key, value) passes.
-
-    State keeps one 32-byte digest per distinct message. With ``remember`` (an interval
-    such as ``"1 hour"``) a watermark on the broker timestamp bounds that state, and
-    repeats arriving later than that are no longer recognised.
-    """
-    df = envelopes.withColumn("__digest", message_digest())
-    if remember:
-        df = df.withWatermark("timestamp", remember)
-        return df.dropDuplicatesWithinWatermark(["partition", "__digest"]).drop("__digest")
-    return df.dropDuplicates(["partition", "__digest"]).drop("__digest")
-
-
 def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics table without producer re-deliveries (first delivery kept)."""
     from streamtables.plans.tables import read_table

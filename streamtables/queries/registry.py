@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -92,57 +91,31 @@ def keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_batches(spark: SparkSession, envelopes: DataFrame, table_dir: str) -> DataFrame:
-    """Merge a changelog into a written table one UTC day of messages at a time.
+    """Merge new messages of a changelog into a written table; returns the table.
 
-    Each batch keeps the last message per key; values upsert, tombstones delete. Every merge
-    writes a new version of the table and logs how far it has read each log partition. A
-    later call merges only what has arrived since, on new days or the last one, and a
-    replayed message changes nothing. The driver sees the days and log partitions alone.
+    The table keeps the last message of every key, tombstones included, with its log position.
+    A message therefore never replaces a newer one, however the topic is split into batches, and
+    merging one again changes nothing. Every merge writes a new version beside the old one and
+    logs it with the days and log positions that the batch held.
     """
     log_path = f"{table_dir}/_applied"
     try:
-        log = spark.read.json(log_path, schema="read_to string, table string, version int").first()
+        log = spark.read.json(log_path, schema="version int, day date, partition int, offset bigint").agg(F.max("version")).first()[0]
     except AnalysisException:
         log = None
-    read_to = {int(p): o for p, o in json.loads(log["read_to"]).items()} if log else {}
-    version = log["version"] if log else 0
-    current = spark.read.parquet(log["table"]) if log else None
-
-    fresh = F.lit(True)
-    for part, offset in read_to.items():
-        fresh = fresh & ((F.col("partition") != part) | (F.col("offset") > offset))
-    # The last message per key of every new day, computed in one pass and written once; each
-    # merge then reads only its own (small) batch.
-    staged = f"{table_dir}/_batches/after-v{version:05d}"
-    decoded = decode_changelog(envelopes.where(fresh).withColumn("__day", utc_date("timestamp")), COMPONENTS, carry=("__day",))
-    _last_message(decoded, KEYS + ["__day"]).write.mode("overwrite").partitionBy("__day").parquet(staged)
-    schema = _last_message(decoded, KEYS + ["__day"]).schema
-    batches = spark.read.schema(schema).parquet(staged)
-    ends = batches.groupBy("__day", "partition").agg(F.max("offset").alias("offset")).collect()
-    for day in sorted({r["__day"] for r in ends}):
-        last = batches.where(F.col("__day") == F.lit(day)).drop("__day")
-        if current is None:
-            merged = last.where(~F.col("deleted"))
-        else:
-            untouched = current.join(last.select(*KEYS), KEYS, "left_anti")
-            merged = untouched.unionByName(last.where(~F.col("deleted")), allowMissingColumns=True)
-        version += 1
-        path = f"{table_dir}/v{version:05d}"
-        merged.select(*KEYS, *VALUES, "partition", "offset", "timestamp", F.lit(False).alias("deleted")).write.mode(
-            "overwrite"
-        ).parquet(path)
-        read_to |= {r["partition"]: max(r["offset"], read_to.get(r["partition"], -1)) for r in ends if r["__day"] == day}
-        spark.createDataFrame([(json.dumps(read_to), path, version)], "read_to string, table string, version int").write.mode(
-            "overwrite"
-        ).json(log_path)
-        current = spark.read.parquet(path)
-    if current is None:
-        return snapshot(decode_changelog(envelopes.limit(0), COMPONENTS), KEYS)
-    return current
+    rows = decode_changelog(envelopes, COMPONENTS)
+    if log is not None:
+        rows = spark.read.parquet(f"{table_dir}/v{log:05d}").unionByName(rows)
+    version = 0 if log is None else log + 1
+    path = f"{table_dir}/v{version:05d}"
+    _last_message(rows, KEYS).write.mode("overwrite").parquet(path)
+    applied = envelopes.groupBy(utc_date("timestamp").alias("day"), "partition").agg(F.max("offset").alias("offset"))
+    applied.select(F.lit(version).alias("version"), "day", "partition", "offset").write.mode("append").json(log_path)
+    return spark.read.parquet(path).where(~F.col("deleted"))
 
 
 def component_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registry table maintained by daily upsert/delete merges of the changelog."""
+    """Registry table maintained by upsert/delete merges of the changelog, all its days at once."""
     table = merge_batches(spark, component_envelopes(spark, data_dir), run_dir(spark, "registry-merge"))
     return table.select(*SNAPSHOT_COLUMNS)
 
