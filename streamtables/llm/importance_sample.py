@@ -58,7 +58,8 @@ def importance_sample(documents: DataFrame, trusted: DataFrame, share: float, sh
 
     ``trusted`` holds the ``doc_id`` of target documents, a table that the caller bounds. The
     log ratio of a text is divided by the square root of its words, so that long texts are not
-    drawn or lost for their length alone. Texts without words are never drawn. Rows that agree
+    drawn or lost for their length alone. Texts without words are never drawn, and a share of less
+    than half a row draws nothing. Rows that agree
     in id and text share their fate. The same rows and seed give the same sample.
     """
     scored = documents.select("doc_id", "text", word_hashes(F.col("text")).alias("hashes"), fit_log_ratios(documents, trusted).scalar().alias("log_ratios"))
@@ -68,5 +69,8 @@ def importance_sample(documents: DataFrame, trusted: DataFrame, share: float, sh
         .select("doc_id", weight.alias("log_importance"), gumbel(seed, "doc_id", "text").alias("noise"))
         .select("doc_id", "log_importance", (F.col("log_importance") + F.col("noise") / sharpness).alias("key"))
     )
-    least = kth_largest(keys, round(share * documents.count()))
-    return keys if least is None and share > 0 else keys.where(F.col("key") >= F.lit(least))
+    wanted = round(share * documents.count())
+    least = kth_largest(keys, wanted)
+    if least is None:
+        return keys if wanted > 0 else keys.limit(0)
+    return keys.where(F.col("key") >= F.lit(least))

@@ -69,7 +69,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a weighted mix of all sources takes."""
     pieces = mixing.mix_sources(table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     taken = F.sum(F.when(F.col("slot").isNotNull(), F.col("words")).otherwise(0)).alias("taken")
-    by_document = pieces.groupBy("doc_id", "source_no", "start", "size", "source_size", "target").agg(taken)
+    by_document = pieces.groupBy("source_no", "run", "place", "doc_id", "size", "source_size", "target").agg(taken)
     return by_document.select("doc_id", "size", "source_size", "target", "taken")
 
 

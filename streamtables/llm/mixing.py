@@ -38,6 +38,14 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
     return targets
 
 
+def slots_for(target: float, size: int, blocks: int) -> int:
+    """How many blocks of a source come nearest to ``target`` words.
+
+    A whole pass takes all its words; what is left goes by the mean words of a block.
+    """
+    return round(target * blocks / size) if size else 0
+
+
 def shard_draws(slots: Sequence[int], shard_slots: int, seed: int) -> Iterator[tuple[int, int, int, int]]:
     """(shard, source, first slot of the source, slots) for every shard and source it draws.
 
@@ -96,7 +104,8 @@ def mix_sources(
     of a document in one block: ``doc_id``, ``source``, ``size`` (words of the document),
     ``source_size``, ``target`` (words wanted from the source), ``source_no``, ``block``,
     ``first_word`` and ``words``, with ``text`` if asked for (words parted by single spaces).
-    A piece has a row for each ``shard`` and ``slot`` taking it, or one with nulls there.
+    A piece has a row for each ``shard`` and ``slot`` taking it, or one with nulls there. Together,
+    ``source_no``, ``run`` and ``place`` name the row of ``documents``.
 
     Documents without words have one empty piece. Repeated rows count as often as they occur.
     The same rows and seed give the same mix. The driver handles one row per source, and one
@@ -107,7 +116,7 @@ def mix_sources(
     sizes = [r["size"] for r in found]
     targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(found))], share * sum(sizes), most)
     blocks = [-(-n // BLOCK_WORDS) for n in sizes]
-    slots = [min(round(t / BLOCK_WORDS), int(most) * n) for t, n in zip(targets, blocks, strict=True)]
+    slots = [slots_for(t, n, b) for t, n, b in zip(targets, sizes, blocks, strict=True)]
 
     spark = documents.sparkSession
     sources = spark.createDataFrame(
@@ -131,8 +140,10 @@ def mix_sources(
         "source_no", "run", F.coalesce(F.sum("run_size").over(before(Window.partitionBy("source_no").orderBy("run"))), F.lit(0)).alias("run_start")
     )
     order = Window.partitionBy("source_no", "run").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id", "size")
-    laid = numbered.withColumn("inside", F.coalesce(F.sum("size").over(before(order)), F.lit(0))).join(starts, ["source_no", "run"])
-    return cut_pieces(laid, F.col("run_start") + F.col("inside"), with_text).join(placed, ["source_no", "block"], "left")
+    laid = numbered.withColumn("inside", F.coalesce(F.sum("size").over(before(order)), F.lit(0))).withColumn("place", F.row_number().over(order))
+    pieces = cut_pieces(laid.join(starts, ["source_no", "run"]), F.col("run_start") + F.col("inside"), with_text)
+    # Slots grow with the corpus, so they are never sent to all tasks.
+    return pieces.join(placed.hint("merge"), ["source_no", "block"], "left")
 
 
 def cut_pieces(laid: DataFrame, start: Column, with_text: bool) -> DataFrame:
@@ -151,4 +162,4 @@ def cut_pieces(laid: DataFrame, start: Column, with_text: bool) -> DataFrame:
     # The words are split once for each document, not for each of its pieces.
     whole = laid.withColumn("start", start).withColumn("split", words(F.col("text")) if with_text else F.lit(None))
     pieces = whole.withColumn("pieces", F.transform(blocks, piece))
-    return pieces.select("doc_id", "source", "size", "source_size", "target", "source_no", "start", F.inline("pieces"))
+    return pieces.select("doc_id", "source", "size", "source_size", "target", "source_no", "run", "place", F.inline("pieces"))

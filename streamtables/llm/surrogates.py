@@ -1,7 +1,7 @@
 """Personal data replaced by keyed surrogates of the same kind and form.
 
-Emails, phone numbers, payment cards, IP addresses, access tokens and full names are found by
-pattern. Each distinct one gets one surrogate in the whole corpus, so mentions of the same
+Emails, phone numbers, payment cards, bank accounts, IP addresses, access tokens and full names
+are found by pattern; names by common given names, or by a title or phrase before them. Each distinct one gets one surrogate in the whole corpus, so mentions of the same
 person or number still agree; different ones never share a surrogate, and no surrogate is
 something that the corpus really contains. Only DataFrame expressions run.
 """
@@ -21,20 +21,52 @@ GIVEN_NAMES = {
     "male_cyrillic": ["Алексей", "Андрей", "Борис", "Виктор", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей"],
 }
 
+#: Words that a name of any kind follows.
+TITLES = ["Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "my name is", "My name is", "contact", "Contact", "Dear", "Sincerely"]
+
+_OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names)
+
 #: What is found, by kind. No pattern can match again inside a match, nor scan a long run of
 #: letters from each of its characters.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "token": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64}|AKIA[0-9A-Z]{16}|gh[opsu]_[0-9A-Za-z]{36})(?![0-9A-Za-z])",
-    "phone": r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
-    "card": r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)",
-    "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
-    "name": r"(?=\p{Lu})(?<!\p{L})(?:" + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r") \p{Lu}\p{Ll}++(?!\p{L})",
+    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
+    # +49 30 1234567, +33 6 12 34 56 78; (555) 123-4567; 555-123-4567; 030 1234567
+    "phone": r"(?<![\d+])\+\d(?:[ ./-]?(?:\(\d{1,4}\)|\d)){6,14}(?!\d)"
+    r"|(?<![\d(])\(\d{2,5}\) ?\d{3,4}[ -]?\d{3,5}(?!\d)"
+    r"|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])"
+    r"|(?<![\d.,])0\d{1,4}[ /-]\d{6,8}(?![.,]?\d)",
+    "card": r"(?<!\d)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?!\d)",
+    "address": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
+    "address6": r"(?<![0-9A-Za-z:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![0-9A-Za-z:])",
+    "name": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{_GIVEN}) \p{{Lu}}\p{{Ll}}++|(?<=(?<!\p{{L}})(?:{'|'.join(TITLES)})[.,]? )\p{{Lu}}\p{{Ll}}++ \p{{Lu}}\p{{Ll}}++)(?!\p{{L}})",
 }
 ANY_PATTERN = "|".join(PATTERNS.values())
 
 #: Letters and digits are replaced within their own list; all other characters stay.
-ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
+ALPHABETS = [
+    "0123456789",
+    "aeiou",
+    "bcdfghjklmnpqrstvwxyz",
+    "AEIOU",
+    "BCDFGHJKLMNPQRSTVWXYZ",
+    "àáâãäåæèéêëìíîïòóôõöøùúûüýœ",
+    "çðñßþčďłńřśšťžž",
+    "ÀÁÂÃÄÅÆÈÉÊËÌÍÎÏÒÓÔÕÖØÙÚÛÜÝŒ",
+    "ÇÐÑÞČĎŁŃŘŚŠŤŽ",
+    "аеиоуыэюя",
+    "бвгджзклмнпрстфхцчшщ",
+    "АЕИОУЭЮЯ",
+    "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+    "αεηιουωάέήίόύώ",
+    "βγδζθκλμνξπρστφχψ",
+    "ΑΕΗΙΟΥΩ",
+    "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+]
+#: A letter of any other script becomes one of these.
+OTHER_LETTERS = ALPHABETS[2]
 
 
 def has_personal_data(text: Column) -> Column:
@@ -44,47 +76,75 @@ def has_personal_data(text: Column) -> Column:
 
 def kind_of(entity: Column) -> Column:
     chosen = F.lit("name")
-    for kind in ("address", "card", "phone", "token", "email"):
+    for kind in reversed([k for k in PATTERNS if k != "name"]):
         chosen = F.when(entity.rlike(rf"\A(?:{PATTERNS[kind]})\z"), kind).otherwise(chosen)
     return chosen
 
 
-def redrawn(text: Column, seed: Column, alphabets: list[str]) -> Column:
+def redrawn(text: Column, seed: Column, alphabets: list[str] = ALPHABETS) -> Column:
     """Each character of ``text`` exchanged for a keyed one of the same alphabet."""
 
+    def pick(letters: str, i: Column) -> Column:
+        return F.substring(F.lit(letters), (F.pmod(F.xxhash64(seed, i), F.lit(len(letters))) + 1).cast("int"), F.lit(1))
+
     def draw(c: Column, i: Column) -> Column:
-        out = c
+        out = F.when(c.rlike(r"\p{L}"), pick(OTHER_LETTERS, i)).otherwise(c) if alphabets is ALPHABETS else c
         for letters in alphabets:
-            at = (F.pmod(F.xxhash64(seed, i), F.lit(len(letters))) + 1).cast("int")
-            out = F.when(F.lit(letters).contains(c), F.substring(F.lit(letters), at, F.lit(1))).otherwise(out)
+            out = F.when(F.lit(letters).contains(c), pick(letters, i)).otherwise(out)
         return out
 
     return F.array_join(F.transform(F.split(text, ""), lambda c, i: F.when(c == "", c).otherwise(draw(c, i))), "")
 
 
-def surrogate(entity: Column, kind: Column, key: str, attempt: Column) -> Column:
-    """The surrogate that ``key`` gives an entity at the given attempt."""
-    seed = F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), kind, entity), 256)
+def luhn_sum(number: Column) -> Column:
+    """The check sum of a card number, a multiple of ten if it is valid."""
+    digits = F.reverse(F.split(F.regexp_replace(number, r"\D", ""), ""))
+    values = F.transform(F.filter(digits, lambda d: d != ""), lambda d, i: d.cast("int") * (1 + i % 2))
+    return F.aggregate(values, F.lit(0), lambda total, v: total + v % 10 + F.floor(v / 10).cast("int"))
+
+
+def as_valid(number: Column, entity: Column) -> Column:
+    """``number`` with a last digit that makes it valid, if ``entity`` is valid too."""
+    open_ = F.concat(F.substring(number, F.lit(1), F.length(number) - 1), F.lit("0"))
+    digit = F.pmod(-luhn_sum(open_), F.lit(10)).cast("string")
+    return F.when(luhn_sum(entity) % 10 == 0, F.concat(F.substring(open_, F.lit(1), F.length(open_) - 1), digit)).otherwise(number)
+
+
+def surrogate(entity: Column, kind: Column, key: str, attempt: int) -> Column:
+    """The surrogate that ``key`` gives an entity at the given attempt.
+
+    Parts are drawn apart from each other. Later attempts add characters, so that short entities
+    don't run out of surrogates of their form.
+    """
+    seed = F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(str(attempt)), kind, entity), 256)
+    part = lambda name: F.xxhash64(seed, F.lit(name))
+    longer, digits = redrawn(F.lit("na" * (attempt // 3)), part("more")), redrawn(F.lit("1" * (attempt // 3)), part("more"))
     address = F.array_join(
         F.transform(F.split(entity, r"\."), lambda o, i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string")), "."
     )
-    local, domain = F.substring_index(entity, "@", 1), F.substring_index(entity, "@", -1)
-    email = F.concat(redrawn(local, seed, ALPHABETS), F.lit("@"), redrawn(F.substring_index(domain, ".", 1), seed, ALPHABETS), F.lit(".example.org"))
+    local, domain = F.substring_index(entity, "@", 1), F.substring_index(F.substring_index(entity, "@", -1), ".", 1)
+    email = F.concat(redrawn(local, part("local")), longer, F.lit("@"), redrawn(domain, part("domain")), F.lit(".example.org"))
     given, family = F.substring_index(entity, " ", 1), F.substring_index(entity, " ", -1)
-    name = given
+    name = redrawn(given, part("given"))
     for names in GIVEN_NAMES.values():
-        at = (F.pmod(F.xxhash64(seed), F.lit(len(names))) + 1).cast("int")
+        at = (F.pmod(part("given"), F.lit(len(names))) + 1).cast("int")
         name = F.when(given.isin(names), F.element_at(F.array(*map(F.lit, names)), at)).otherwise(name)
-    token = F.when(
-        F.lower(entity).rlike(r"\A[0-9a-f]+\z"),
-        F.when(entity == F.lower(entity), F.substring(seed, 1, F.length(entity))).otherwise(F.upper(F.substring(seed, 1, F.length(entity)))),
-    ).otherwise(F.concat(F.substring(entity, 1, 4), redrawn(F.substring(entity, F.lit(5), F.length(entity)), seed, ALPHABETS)))
+    # Endings that tell the bearer's gender stay.
+    ending = F.regexp_extract(family, r"(ова|ева|ина|ская|ов|ев|ин|ский|ová)$", 1)
+    stem = F.substring(family, F.lit(1), F.length(family) - F.length(ending))
+    hexadecimal = F.when(entity == F.lower(entity), F.substring(seed, F.lit(1), F.length(entity))).otherwise(F.upper(F.substring(seed, F.lit(1), F.length(entity))))
+    token = F.when(F.lower(entity).rlike(r"\A[0-9a-f]+\z"), hexadecimal).otherwise(
+        F.concat(F.substring(entity, 1, 4), redrawn(F.substring(entity, F.lit(5), F.length(entity)), seed))
+    )
     return (
         F.when(kind == "address", address)
+        .when(kind == "address6", redrawn(entity, seed, ["0123456789abcdef", "ABCDEF"]))
         .when(kind == "email", email)
         .when(kind == "token", token)
-        .when(kind == "name", F.concat(name, F.lit(" "), redrawn(family, seed, ALPHABETS)))
-        .otherwise(redrawn(entity, seed, ALPHABETS[:1]))
+        .when(kind == "iban", F.concat(F.substring(entity, 1, 2), redrawn(F.substring(entity, F.lit(3), F.length(entity)), seed)))
+        .when(kind == "name", F.concat(name, F.lit(" "), redrawn(stem, part("family")), longer, ending))
+        .when(kind == "card", as_valid(redrawn(entity, seed, ALPHABETS[:1]), entity))
+        .otherwise(F.concat(redrawn(entity, seed, ALPHABETS[:1]), digits))
     )
 
 
@@ -97,7 +157,7 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     real = saved(entities.select("entity").distinct().withColumn("kind", kind_of(F.col("entity"))))
     agreed, waiting, attempt = None, real, 0
     while True:
-        drawn = waiting.withColumn("surrogate", surrogate(F.col("entity"), F.col("kind"), key, F.lit(attempt)))
+        drawn = waiting.withColumn("surrogate", surrogate(F.col("entity"), F.col("kind"), key, attempt))
         free = drawn.join(real.select(F.col("entity").alias("surrogate")), "surrogate", "left_anti")
         if agreed is not None:
             free = free.join(agreed.select("surrogate"), "surrogate", "left_anti")
@@ -109,11 +169,18 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
             return agreed
 
 
+def surname_replaced(text: Column, person: Column) -> Column:
+    """The text with later mentions of a person by surname alone replaced like the full name."""
+    family = lambda c: F.substring_index(c, " ", -1)
+    return F.regexp_replace(text, F.concat(F.lit(r"(?<!\p{L})"), family(person["entity"]), F.lit(r"(?!\p{L})")), family(person["surrogate"]))
+
+
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Every row of ``documents`` with the personal data in ``text`` replaced.
 
     All columns stay, and ``replaced`` is added (or overwritten): an array with the kind and
-    surrogate of each replacement in text order. Rows without personal data, with a
+    surrogate of each replacement in text order. Where a text names somebody in full, the surname
+    alone is replaced too (not listed again). Rows without personal data, with a
     null or an empty text come back as they are, with an empty array. The same ``key`` gives
     the same surrogates for the same corpus; who lacks it cannot recompute them.
     """
@@ -131,14 +198,18 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     answers = (
         mentions.join(agreed, "entity")
         .groupBy("digest")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "kind", "surrogate"))).alias("ranked"))
-        .select("digest", F.transform("ranked", lambda r: F.struct(r["kind"].alias("kind"), r["surrogate"].alias("surrogate"))).alias("replaced"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "kind", "surrogate", "entity"))).alias("ranked"))
+        .select(
+            "digest",
+            F.transform("ranked", lambda r: F.struct(r["kind"].alias("kind"), r["surrogate"].alias("surrogate"))).alias("replaced"),
+            F.filter("ranked", lambda r: r["kind"] == "name").alias("people"),
+        )
     )
     rejoined = F.zip_with(F.split("row.text", ANY_PATTERN, -1), "replaced", lambda part, r: F.concat(part, F.coalesce(r["surrogate"], F.lit(""))))
     changed = (
         private.select(F.struct("*").alias("row"), F.sha2("text", 256).alias("digest"))
         .join(answers, "digest")
-        .withColumn("clean", F.array_join(rejoined, ""))
+        .withColumn("clean", F.aggregate("people", F.array_join(rejoined, ""), surname_replaced))
         .select(*columns, "replaced")
     )
     return documents.where(~has_personal_data(text)).withColumn("replaced", nothing).unionByName(changed)

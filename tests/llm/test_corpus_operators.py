@@ -215,6 +215,45 @@ def test_surrogates_are_consistent_distinct_and_alike(spark):
     assert new[4]["text"] == prose(2, 60)
 
 
+def test_short_addresses_get_surrogates_of_their_own(spark):
+    docs = documents(spark, [(i, f"write to {a}{b}@x.com now", "a") for i, (a, b) in enumerate((a, b) for a in "bcdfghjklmnpqrstvwxz" for b in ["", *"bcdfghjklmnpqrstvwxz"])])
+    found = surrogates.replace_personal_data(docs, "test key").collect()
+    assert len({r["replaced"][0]["surrogate"] for r in found}) == len(found) == 420
+
+
+def test_many_forms_of_personal_data_are_found(spark):
+    private = ["(555) 123-4567", "030 1234567", "+33 6 12 34 56 78", "555-123-4567", "3782 822463 10005", "2001:db8:85a3:0:0:8a2e:370:7334", "fe80:1::8a2e:7334"]
+    private += ["DE89 3704 0044 0532 0130 00", "Anna Öäüß", "ωμέγα@mail.gr", "Dr. Priya Natarajan", "李雷@mail.cn"]
+    docs = documents(spark, [(i, f"Reach me at {p}, please.", "a") for i, p in enumerate(private)])
+    for r in surrogates.replace_personal_data(docs, "test key").collect():
+        real = set(re.findall(r"\w{3,}", private[r["doc_id"]])) - {"mail", "Anna"}
+        assert len(r["replaced"]) == 1 and r["text"].endswith(", please."), r
+        assert not any(x in r["text"] for x in real), r
+
+
+def test_surnames_alone_and_check_digits_keep_their_sense(spark):
+    text = "Anna Schmidt paid with 4111 1111 1111 1111. Later Schmidt left, Schmidtchen stayed."
+    (found,) = surrogates.replace_personal_data(documents(spark, [(1, text, "a")]), "test key").collect()
+    name, card = (r["surrogate"] for r in found["replaced"])
+    assert found["text"] == f"{name} paid with {card}. Later {name.split()[1]} left, Schmidtchen stayed."
+    digits = [int(d) for d in reversed(card.replace(" ", ""))]
+    assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
+
+
+def test_small_sources_come_near_their_targets(spark):
+    sizes = {"a": 20, "b": 32, "c": 150, "d": 40_000}
+    docs = documents(spark, [*((i, prose(i, n), s) for i, (s, n) in enumerate(sizes.items())), (9, "", "a"), (9, "", "a")])
+    pieces = mixing.mix_sources(docs, (1,), share=1.5).collect()
+    taken = {s: sum(p["words"] for p in pieces if p["source"] == s and p["slot"] is not None) for s in sizes}
+    assert (taken["a"], taken["b"], taken["c"]) == (40, 64, 300) and abs(taken["d"] - 1.5 * sum(sizes.values()) + 404) <= mixing.BLOCK_WORDS
+    assert len({(p["source_no"], p["run"], p["place"]) for p in pieces}) == 6
+
+
+def test_a_share_below_one_row_draws_nothing(spark):
+    docs = documents(spark, [(i, prose(i, 50), "a") for i in range(4)])
+    assert importance_sample.importance_sample(docs, docs.select("doc_id"), share=0.1).count() == 0
+
+
 def test_mix_meets_its_targets(spark):
     rows = [*ODD, *((1000 + i, prose(i, 300), "abc"[i % 3] if i % 7 else None) for i in range(150))]
     pieces = mixing.mix_sources(documents(spark, rows), (3, 1, 2), with_text=True).collect()
