@@ -55,6 +55,14 @@ def closed_object(text) -> Column:
     text = _col(text)
     items = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0,0,0]")))
     return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (items == 4), text)
+#: A number that Spark may print with other digits; whole numbers other than -0 keep theirs.
+_PRINTED_ANEW = r"[:\[,]\s*+-?+(?:[0-9]++[.eE]|(?<=-)0)"
+
+
+def exact_number_members(text) -> Column:
+    """``exact_numbers`` where it makes a difference to members that are read as text."""
+    text = _col(text)
+    return F.when(text.rlike(_PRINTED_ANEW), exact_numbers(text)).otherwise(text)
 
 
 def exact_numbers(text) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from streamtables.functions.scalars import closed_object, exact_numbers, ms_instant
+from streamtables.functions.scalars import closed_object, exact_number_members, ms_instant
 from streamtables.plans.specs import TableSpec
 from streamtables.sources.decode import message_text, typed_member
 
@@ -42,7 +42,7 @@ def decode_changelog(envelopes: DataFrame, spec: TableSpec, carry: Sequence[str]
         *[_string_member(key_members, k).alias(k) for k in keys],
         F.col("value").isNull().alias("deleted"),
         closed_object(text).isNotNull().alias("__object"),
-        F.from_json(exact_numbers(text), schema).alias("__v"),
+        F.from_json(exact_number_members(text), schema).alias("__v"),
         "partition",
         "offset",
         "timestamp",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from streamtables.functions.scalars import closed_object, exact_numbers, integer_text, reading_double
+from streamtables.functions.scalars import closed_object, exact_number_members, integer_text, reading_double
 from streamtables.plans.specs import TableSpec
 from streamtables.sources.formats import csv_fields
 
@@ -70,7 +70,7 @@ def message_members(text: Column, spec: TableSpec) -> tuple[Column, Column]:
         return F.struct(*[F.get(fields, F.lit(i)).alias(n) for i, n in enumerate(names)]), fields
     if spec.value_format == "raw":
         return F.struct(text.alias(names[0])), text
-    return F.from_json(exact_numbers(text), _member_schema(spec)), closed_object(text)
+    return F.from_json(exact_number_members(text), _member_schema(spec)), closed_object(text)
 
 
 def decode(
@@ -96,7 +96,7 @@ def decode(
     members, well_formed = message_members(message_text(F.col("value")), spec)
     staged = envelopes.select(
         *[F.col(c) for c in ("partition", "offset", "timestamp", "topic", "key")],
-        *[(F.col(src) if isinstance(src, str) else src).alias(dst) for dst, src in carry.items()],
+        *[(F.col(src) if isinstance(src, str) else src).alias(f"__carried_{dst}") for dst, src in carry.items()],
         well_formed.alias("__message"),
         members.alias("__m"),
     )
@@ -126,7 +126,7 @@ def decode(
             cols.append(F.col(f.metadata).cast(spark_type(f.type)).alias(f.name))
         elif f.kind == "physical":
             cols.append(typed_member(F.col("__m").getField(f.name), f.type).alias(f.name))
-    cols += [F.col(dst) for dst in carry]
+    cols += [F.col(f"__carried_{dst}").alias(dst) for dst in carry]
     return staged.select(*cols)
 
 
@@ -158,7 +158,7 @@ def reject_reasons(envelopes: DataFrame, spec: TableSpec) -> DataFrame:
         value.alias("raw"),
         text.alias("__text"),
         F.json_object_keys(closed_object(text)).alias("__keys"),
-        F.from_json(exact_numbers(text), _member_schema(spec)).alias("__m"),
+        F.from_json(exact_number_members(text), _member_schema(spec)).alias("__m"),
     )
     missing = F.array_compact(
         F.array(*[F.when(~F.array_contains("__keys", n), F.lit(n)) for n in names])

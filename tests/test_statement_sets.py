@@ -154,10 +154,11 @@ def test_raw_topics_keep_their_payload(spark):
         TableSpec(name="t", topic="t", fields=METRICS_COPY.physical[:2], value_format="raw")
 
 
-def test_csv_copy_equals_its_source(spark, sf001):
-    found = jobs.csv_topic_copy(spark, sf001)
+@pytest.mark.parametrize("job", [jobs.csv_topic_copy, jobs.metrics_copy])
+def test_copies_equal_their_source(spark, sf001, job):
+    found = job(spark, sf001)
     source = metrics_table_read(spark, sf001).select("partition", "offset", "aid", "cid", "dataType", "on", "systemon", "value")
-    copied = found.drop("message")
+    copied = found.drop("message", "topic")
     assert copied.count() == source.count() and copied.exceptAll(source.toDF(*copied.columns)).isEmpty()
 
 
@@ -166,3 +167,12 @@ def test_start_positions_reach_the_kafka_source():
     assert start(startup_mode="earliest-offset") == {"startingOffsets": "earliest"}
     assert start(startup_mode="timestamp", startup_position="1761523200000") == {"startingTimestamp": "1761523200000"}
     assert start(startup_mode="specific-offsets", startup_position="partition:0,offset:42;partition:1,offset:300") == {"startingOffsets": '{"t": {"0": 42, "1": 300}}'}
+
+
+def test_three_inserts_of_one_job_reach_their_sinks(spark, sf001):
+    source = metrics_table_read(spark, sf001)
+    assert {r["sink"]: r["rows"] for r in jobs.statement_set_run(spark, sf001).collect()} == {
+        "metrics-copy": source.count(),
+        "numeric-metrics": source.where("dataType = 'Number' and dvalue is not null").count(),
+        "latest-metrics": source.select("aid", "cid").distinct().count(),
+    }
