@@ -153,19 +153,16 @@ def range_window_with_context(
 ) -> DataFrame:
     """Aggregates over ``[t - lookback, t]`` per key, computed per (key, time bucket).
 
-    Each row is also copied, as context only, into the next bucket when it lies within
-    ``lookback`` of that bucket's start, so every frame is complete inside one bucket and
+    Each row is also copied, as context only, into all later buckets that begin within
+    ``lookback`` of it, so every frame, however long, is complete inside one bucket and
     a busy key is spread over its buckets. ``aggs`` maps output names to aggregate
     expressions evaluated over the frame.
     """
     keys = list(keys)
     rows = df.withColumn("__t", time_us)
     b = F.floor(F.col("__t") / F.lit(bucket_us)).cast("long")
-    near_next = (b + 1) * bucket_us - F.col("__t") <= lookback_us
-    copies = F.when(near_next, F.array(F.struct(b.alias("b"), F.lit(False).alias("ctx")),
-                                       F.struct((b + 1).alias("b"), F.lit(True).alias("ctx")))).otherwise(
-        F.array(F.struct(b.alias("b"), F.lit(False).alias("ctx")))
-    )
+    last = F.floor((F.col("__t") + lookback_us) / F.lit(bucket_us)).cast("long")
+    copies = F.transform(F.sequence(b, last), lambda i: F.struct(i.alias("b"), (i > b).alias("ctx")))
     rows = rows.withColumn("__c", F.explode(copies))
     w = Window.partitionBy(*keys, F.col("__c.b")).orderBy("__t").rangeBetween(-lookback_us, 0)
     for name, agg in aggs.items():

@@ -3,9 +3,10 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from streamtables.operators.sequences import ewma, running_max_before
+from streamtables.operators.sequences import ewma, range_window_with_context, running_max_before
 from streamtables.operators.temporal import as_of_join, interval_join
 
 T0 = dt.datetime(2025, 10, 20)
@@ -102,3 +103,11 @@ def test_range_window_with_context_equals_plain(spark):
     ctx = range_window_with_context(df, ["k"], micros, 600_000_000, 3_600_000_000, {"n": F.count(F.lit(1)), "m": F.avg("x")})
     got = {r.offset: (r.n, round(r.m, 9)) for r in ctx.collect()}
     assert got == plain
+
+
+@pytest.mark.parametrize("minutes", [10, 60, 150])
+def test_frames_of_any_length_match_brute_force(spark, minutes):
+    times = [0, 5, 10, 59, 60, 61, 69, 70, 150, 151, 209, 210, 211, 400]
+    rows = spark.createDataFrame([("k", t * 60_000_000) for t in times], "k string, t bigint")
+    found = range_window_with_context(rows, ["k"], F.col("t"), minutes * 60_000_000, 3_600_000_000, {"n": F.count("*")}).collect()
+    assert sorted((r["t"] // 60_000_000, r["n"]) for r in found) == [(t, sum(t - minutes <= u <= t for u in times)) for t in times]
