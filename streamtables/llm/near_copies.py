@@ -24,9 +24,8 @@ KMER_WORDS = 5
 SIMILARITY = 0.8
 BAND_BITS = 4
 SAMPLED = 3
-#: Texts of a bucket that its others are compared with in the turn after the most central one;
-#: each later turn takes eight times as many.
-FURTHER_PIVOTS = 8
+#: K-mers by which each text of a bucket with several groups is compared again.
+SINGLE = 64
 #: The hash range is cut into so many parts for the profile of a text.
 PROFILE_BITS = 512
 #: Most texts that one verification task holds beside their pivot.
@@ -133,6 +132,18 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def single_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest k-mers of each text, one to a row."""
+    for batch in batches:
+        for words in word_slabs(batch.column(1), ALPHANUMERIC, lower=True):
+            rows, hashes = labelled_kmers(words)
+            order = np.lexsort((hashes, rows))
+            rows, hashes = rows[order], hashes[order]
+            least = np.arange(len(rows)) - np.searchsorted(rows, rows) < SINGLE
+            ids = batch.column(0).take(pa.array(rows[least] + words.first))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[least].view(np.int64)), ids], names=["key", "id"])
+
+
 def spread_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The k-mers of each text, once for every chunk of comparisons that it takes part in."""
     for batch in batches:
@@ -181,40 +192,33 @@ def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return spread.groupBy("pivot", "chunk").applyInArrow(verify_chunk, "a bigint, b bigint")
 
 
-def open_comparisons(waiting: DataFrame, groups: DataFrame, picks: int, turn: int) -> tuple[DataFrame, DataFrame]:
-    """What is still to be compared in the buckets that hold texts of several groups.
+def central_pairs(buckets: DataFrame, traits: DataFrame) -> DataFrame:
+    """Each text beside the most central one of its bucket, as ``member`` and ``pivot``.
 
-    ``waiting`` has the ``key`` and ``id`` of texts not yet compared with all others of their
-    bucket. First come the same rows, without the buckets that are settled, with a column
-    ``picked``: about ``picks`` texts of each bucket outside its largest group, or all if there
-    are no more. Then come the pairs of a picked ``pivot`` and a ``member`` of another group that
-    can be similar.
+    The most central text shares most buckets with others; usually it is the original that they
+    were copied from. Texts of its own group and those that can't be similar are left out. There
+    are never more pairs than rows of ``buckets`` (``key, id, weight, group``), however large a
+    bucket is. ``traits`` has the ``profile`` of each ``id``.
     """
-    placed = waiting.join(groups, "id", "left").select("key", "id", "profile", F.coalesce("group", "id").alias("group"))
-    sizes = placed.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key")
-    mixed = sizes.agg(F.max_by("group", F.struct("n", "group")).alias("main"), (F.sum("n") - F.max("n")).alias("outside")).where("outside > 0")
-    chosen = (F.col("group") != F.col("main")) & (F.pmod(F.xxhash64("id", F.lit(turn)), F.col("outside")) < picks)
-    rows = saved(placed.join(mixed, "key").select("key", "id", "profile", "group", chosen.alias("picked")))
-    pivots = rows.where("picked").select(F.col("key").alias("bucket"), F.col("id").alias("pivot"), F.col("group").alias("own"), F.col("profile").alias("its"))
-    alike = (F.col("group") != F.col("own")) & can_be_similar(F.col("profile"), F.col("its"))
-    met = rows.join(pivots, (F.col("key") == F.col("bucket")) & alike).select("pivot", F.col("id").alias("member"))
-    return rows, met
-
-
-def one_way(pairs: DataFrame) -> DataFrame:
-    """Each pair of texts once, as ``low`` and ``high``, with one of the two as its ``pivot``."""
-    return pairs.groupBy(F.least("pivot", "member").alias("low"), F.greatest("pivot", "member").alias("high")).agg(F.min("pivot").alias("pivot"))
+    centre = F.max_by(F.struct("id", "group"), F.struct("weight", "id")).alias("centre")
+    centres = buckets.groupBy("key").agg(centre, F.count("*").alias("n")).where("n > 1")
+    met = buckets.join(centres, "key").where(F.col("group") != F.col("centre.group"))
+    pairs = met.select(F.col("centre.id").alias("pivot"), F.col("id").alias("member")).distinct()
+    its = traits.select(F.col("id").alias("pivot"), F.col("profile").alias("its"))
+    own = traits.select(F.col("id").alias("member"), F.col("profile").alias("own"))
+    return pairs.join(its, "pivot").join(own, "member").where(can_be_similar(F.col("own"), F.col("its"))).select("pivot", "member").distinct()
 
 
 def near_copy_groups(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``group`` of every document: the smallest id among its near copies.
 
     Texts with the same words count as one from the start, so large groups of exact copies
-    cost one comparison. In each band bucket, texts are compared with the one that shares most
-    buckets, usually the original that others were copied from. As long as a bucket holds texts
-    of several groups, more of them are compared with all its texts of other groups. In the end
-    any two texts of a bucket are in one group, have been compared, or differ too much by their
-    profiles alone.
+    cost one comparison. In each band bucket, texts are compared with the most central one.
+    Texts often share a bucket only for a passage that is common in the corpus, and then the
+    bucket still holds several groups. Its texts are dealt anew by ``SINGLE`` k-mers each, of
+    which those outside the passage bring near copies together, and compared with the most
+    central text there. So a text is compared at most once for each of its bands and k-mers,
+    and the work never grows with the square of a bucket.
 
     Case and punctuation are ignored. Texts under five words are grouped only with texts of
     the same words; a null text or one without words is alone in its group. A null ``doc_id``
@@ -222,30 +226,27 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = saved(docs.where("doc_id is not null and text is not null").mapInArrow(sketch, "doc_id bigint, digest binary, keys array<bigint>, profile array<bigint>"))
-    firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = sketches.join(firsts, "digest").select("doc_id", "first", "keys", "profile")
-    buckets = copies.where("doc_id = first").select(F.explode(F.array_distinct("keys")).alias("key"), F.col("first").alias("id"), "profile").distinct()
-    shared = buckets.join(buckets.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
-    weight = shared.groupBy("id").agg(F.sum("size").alias("weight"))
-    shared = saved(shared.join(weight, "id").select("key", "id", "weight", "profile"))
+    firsts = saved(sketches.groupBy("digest").agg(F.min("doc_id").alias("id")))
+    single = sketches.join(firsts.withColumnRenamed("digest", "own"), (F.col("doc_id") == F.col("id")) & (F.col("digest") == F.col("own")))
+    found = single.select(F.explode(F.array_distinct("keys")).alias("key"), "id").distinct()
+    buckets = saved(found.join(found.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key"))
+    weights = buckets.groupBy("id").agg(F.sum("size").alias("weight"))
+    traits = saved(single.select("id", "profile").distinct().join(weights, "id"))
+    weights = traits.select("id", "weight").distinct()
 
     texts = docs.where("text is not null")
-    central = shared.groupBy("key").agg(F.max_by(F.struct("id", "profile"), F.struct("weight", "id", "profile")).alias("centre"))
-    around = shared.join(central, "key").where(F.struct("id", "profile") != F.col("centre"))
-    alike = (F.col("id") != F.col("centre.id")) & can_be_similar(F.col("profile"), F.col("centre.profile"))
-    pairs = saved(around.where(alike).select(F.col("centre.id").alias("pivot"), F.col("id").alias("member")).distinct())
-    links = saved(verified_links(texts, pairs))
-
-    waiting, compared, picks, turn = around.select("key", "id", "profile"), one_way(pairs), FURTHER_PIVOTS, 0
-    while True:
-        rows, met = open_comparisons(waiting, connected_groups(links), picks, turn)
-        if rows.isEmpty():
-            break
-        more = saved(one_way(met).join(compared, ["low", "high"], "left_anti"))
-        found = verified_links(texts, more.select("pivot", F.when(F.col("pivot") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("member")))
-        links, compared = links.union(saved(found)), compared.select("low", "high").union(more.select("low", "high"))
-        waiting, picks, turn = rows.where("not picked").select("key", "id", "profile"), 8 * picks, turn + 1
-    same = copies.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    compared = saved(central_pairs(buckets.join(weights, "id").select("key", "id", "weight", F.col("id").alias("group")), traits))
+    links = saved(verified_links(texts, compared))
+
+    groups = connected_groups(links)
+    placed = buckets.join(groups, "id", "left").select("key", "id", F.coalesce("group", "id").alias("group"))
+    mixed = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+    unsettled = saved(placed.join(mixed, "key").select("id", "group").distinct().join(weights, "id"))
+    dealt = texts.join(unsettled.select("id").distinct(), F.col("doc_id") == F.col("id")).select("doc_id", "text").mapInArrow(single_kmers, "key bigint, id bigint")
+    more = saved(central_pairs(dealt.join(unsettled, "id"), traits).join(compared, ["pivot", "member"], "left_anti"))
+    links = links.union(saved(verified_links(texts, more)))
+
+    same = sketches.select("digest", "doc_id").join(firsts, "digest").where("doc_id <> id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
     groups = connected_groups(links.union(same))
     return documents.select("doc_id").join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "doc_id", F.coalesce("group", F.col("doc_id").cast("long")).alias("group")
