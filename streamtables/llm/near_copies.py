@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamtables.llm.graph import connected_groups, saved
-from streamtables.llm.word_arrays import ALPHANUMERIC, Words, mix, runs, word_slabs
+from streamtables.llm.word_arrays import ALPHANUMERIC, SLAB_BYTES, Words, mix, runs, word_slabs
 
 KMER_WORDS = 5
 SIMILARITY = 0.8
@@ -28,8 +28,9 @@ SAMPLED = 3
 SINGLE = 64
 #: The hash range is cut into so many parts for the profile of a text.
 PROFILE_BITS = 512
-#: Most texts that one verification task holds beside their pivot.
+#: Most texts, and about as many k-mers, that one verification task holds beside their pivot.
 CHUNK = 200
+CHUNK_KMERS = 2_000_000
 
 
 def labelled_kmers(words: Words, k: int = KMER_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -153,17 +154,18 @@ def spread_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cuts = np.searchsorted(rows, np.arange(len(words.row_starts)))
             short = (hashes >> np.uint64(32)).astype(np.uint32)
             for r in range(len(words.row_starts) - 1):
-                wanted = chunks[words.first + r].as_py()
-                own = short[cuts[r] : cuts[r + 1]].tobytes()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([c["pivot"] for c in wanted], pa.int64()),
-                        pa.array([c["chunk"] for c in wanted], pa.int64()),
-                        pa.array([batch.column(0)[words.first + r].as_py()] * len(wanted), pa.int64()),
-                        pa.array([own] * len(wanted), pa.binary()),
-                    ],
-                    names=["pivot", "chunk", "doc_id", "kmers"],
-                )
+                wanted, own = chunks[words.first + r].as_py(), short[cuts[r] : cuts[r + 1]].tobytes()
+                most = max(1, SLAB_BYTES // max(1, len(own)))  # a long text is repeated in several batches
+                for part in (wanted[i : i + most] for i in range(0, len(wanted), most)):
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([c["pivot"] for c in part], pa.int64()),
+                            pa.array([c["chunk"] for c in part], pa.int64()),
+                            pa.array([batch.column(0)[words.first + r].as_py()] * len(part), pa.int64()),
+                            pa.array([own] * len(part), pa.binary()),
+                        ],
+                        names=["pivot", "chunk", "doc_id", "kmers"],
+                    )
 
 
 def verify_chunk(key: tuple, table: pa.Table) -> pa.Table:
@@ -176,11 +178,13 @@ def verify_chunk(key: tuple, table: pa.Table) -> pa.Table:
 
 
 def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of ``pivot`` and ``member`` whose texts are similar enough, as ``a`` and ``b``."""
-    sizes = pairs.groupBy("pivot").agg(F.count("*").alias("members"))
-    dealt = pairs.join(sizes, "pivot").select(
-        "pivot", "member", F.pmod(F.xxhash64("member"), F.floor(F.col("members") / CHUNK) + 1).alias("chunk")
-    )
+    """The pairs of ``pivot`` and ``member`` whose texts are similar enough, as ``a`` and ``b``.
+
+    ``kmers`` is the number of k-mers of a pair's member.
+    """
+    chunks = F.floor(F.greatest(F.count("*") / CHUNK, F.sum("kmers") / CHUNK_KMERS)) + 1
+    dealt = pairs.join(pairs.groupBy("pivot").agg(chunks.alias("chunks")), "pivot")
+    dealt = dealt.select("pivot", "member", F.pmod(F.xxhash64("member"), "chunks").alias("chunk"))
     roles = (
         dealt.select(F.col("member").alias("id"), "pivot", "chunk")
         .union(dealt.select(F.col("pivot").alias("id"), "pivot", "chunk").distinct())
@@ -193,7 +197,7 @@ def verified_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def central_pairs(buckets: DataFrame, traits: DataFrame) -> DataFrame:
-    """Each text beside the most central one of its bucket, as ``member`` and ``pivot``.
+    """Each text beside the most central one of its bucket: ``member``, ``pivot`` and the member's ``kmers``.
 
     The most central text shares most buckets with others; usually it is the original that they
     were copied from. Texts of its own group and those that can't be similar are left out. There
@@ -206,7 +210,7 @@ def central_pairs(buckets: DataFrame, traits: DataFrame) -> DataFrame:
     pairs = met.select(F.col("centre.id").alias("pivot"), F.col("id").alias("member")).distinct()
     its = traits.select(F.col("id").alias("pivot"), F.col("profile").alias("its"))
     own = traits.select(F.col("id").alias("member"), F.col("profile").alias("own"))
-    return pairs.join(its, "pivot").join(own, "member").where(can_be_similar(F.col("own"), F.col("its"))).select("pivot", "member").distinct()
+    return pairs.join(its, "pivot").join(own, "member").where(can_be_similar(F.col("own"), F.col("its"))).groupBy("pivot", "member").agg(F.max(F.col("own")[0]).alias("kmers"))
 
 
 def near_copy_groups(documents: DataFrame) -> DataFrame:
@@ -242,9 +246,10 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     placed = buckets.join(groups, "id", "left").select("key", "id", F.coalesce("group", "id").alias("group"))
     mixed = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     unsettled = saved(placed.join(mixed, "key").select("id", "group").distinct().join(weights, "id"))
-    dealt = texts.join(unsettled.select("id").distinct(), F.col("doc_id") == F.col("id")).select("doc_id", "text").mapInArrow(single_kmers, "key bigint, id bigint")
+    left = saved(texts.join(unsettled.select("id").distinct(), F.col("doc_id") == F.col("id")).select("doc_id", "text"))
+    dealt = left.mapInArrow(single_kmers, "key bigint, id bigint")
     more = saved(central_pairs(dealt.join(unsettled, "id"), traits).join(compared, ["pivot", "member"], "left_anti"))
-    links = links.union(saved(verified_links(texts, more)))
+    links = links.union(saved(verified_links(left, more)))
 
     same = sketches.select("digest", "doc_id").join(firsts, "digest").where("doc_id <> id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
     groups = connected_groups(links.union(same))
