@@ -13,6 +13,7 @@ from streamtables.functions.scalars import (
     valid_zone,
     zone_region_ids,
 )
+from streamtables.queries.series import numeric_readings
 
 EPOCH_CASES = [
     (0, "UTC", dt.datetime(1970, 1, 1)),
@@ -120,3 +121,8 @@ def test_no_python_in_plan(spark):
     df = spark.createDataFrame([('{"a":1}', 0)], "j string, ms bigint")
     plan = df.select(json_field("j", "a"), epoch_to_local("ms", "UTC"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_each_message_is_parsed_once(spark, sf001):
+    plan = numeric_readings(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
