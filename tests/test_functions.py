@@ -13,7 +13,10 @@ from streamtables.functions.scalars import (
     valid_zone,
     zone_region_ids,
 )
+from streamtables.plans.catalog import METRICS
+from streamtables.queries.inputs import metric_envelopes
 from streamtables.queries.series import numeric_readings
+from streamtables.sources.decode import rejects
 
 EPOCH_CASES = [
     (0, "UTC", dt.datetime(1970, 1, 1)),
@@ -124,5 +127,7 @@ def test_no_python_in_plan(spark):
 
 
 def test_each_message_is_parsed_once(spark, sf001):
-    plan = numeric_readings(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json(") == 1
+    envelopes = metric_envelopes(spark, sf001)
+    for frame in (numeric_readings(spark, sf001), rejects(envelopes, METRICS)):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1
