@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtables.functions.scalars import is_finite, ms_instant
+from streamtables.operators.runs import stored
 from streamtables.queries.inputs import metrics
 from streamtables.queries.registry import readings_component_version
 
@@ -26,6 +27,8 @@ def reading_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float
     and readings scoring above ``threshold`` are flagged.
     """
     r = readings_component_version(spark, data_dir).where(is_finite("dvalue"))
+    # Read three times below, so the readings are decoded and joined only once.
+    r = stored(r.select("partition", "offset", "aid", "cid", "componentType", "dvalue"), "typed-readings")
     med = r.groupBy("componentType").agg(F.percentile_approx("dvalue", 0.5, 10000).alias("median"))
     dev = r.join(med, r["componentType"].eqNullSafe(med["componentType"]), "left").drop(med["componentType"])
     dev = dev.withColumn("__absdev", F.abs(F.col("dvalue") - F.col("median")))
