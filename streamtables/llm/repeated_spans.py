@@ -7,10 +7,11 @@ the run of windows around it:
 
 1. seeds that occur once cannot be part of a repeated window;
 2. runs with the same bytes repeat their first occurrence as a whole;
-3. only runs that share a seed and differ elsewhere, such as those beside an edit, are
-   compared window by window.
+3. only the first of each kind of run that shares a seed with unlike runs, such as one beside an
+   edit, is compared window by window. Its bytes travel, and its windows are made where they meet.
 
-All sorting and grouping is Spark's, which spills to disk, and no step holds a group in memory.
+Everything that shares a seed meets in one shuffle, and the texts are shuffled once. All sorting
+and grouping is Spark's, which spills to disk, and no step holds a group in memory.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtables.llm.graph import saved
@@ -45,13 +46,6 @@ def seeds(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes, sliding(hashes, MATCH - SEED + 1, np.minimum)
 
 
-def sampled(hashes: np.ndarray, named: np.ndarray) -> np.ndarray:
-    """The seeds that some window names, once for each place where they stand."""
-    width = MATCH - SEED + 1
-    edge = np.zeros(width - 1, np.uint64)
-    return hashes[hashes == sliding(np.concatenate([edge, named, edge]), width, np.maximum)]
-
-
 def window_runs(named: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First window and number of windows of each run that names the same seed."""
     first = np.flatnonzero(np.concatenate([[True], named[1:] != named[:-1]]))
@@ -75,54 +69,47 @@ def long_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield row, data[offsets[row] : offsets[row + 1]]
 
 
-def rows_of(batch: pa.RecordBatch, parts: list[tuple], names: list[str]) -> pa.RecordBatch:
-    """A batch of the parts' arrays, each part with the id of its row."""
-    ids = batch.column(0).to_numpy(zero_copy_only=False)
-    columns = [np.concatenate([np.full(len(p[1]), ids[p[0]], np.int64) for p in parts])] if parts else [np.zeros(0, np.int64)]
-    for k in range(1, len(names)):
-        columns.append(np.concatenate([p[k] for p in parts]).astype(np.uint64).view(np.int64) if parts else np.zeros(0, np.int64))
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+def packed(first: np.ndarray, windows: np.ndarray, again: np.ndarray) -> np.ndarray:
+    """Runs as single numbers in the order of their starts; odd ones may repeat parts of themselves."""
+    return (first.astype(np.int64) << 32) | (windows.astype(np.int64) << 1) | again
 
 
-def emit_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, last in slabs(utf8(batch.column(1))[1]):
-            part = batch.slice(first, last - first)
-            yield rows_of(part, [(row, sampled(*seeds(text))) for row, text in long_texts(part)], ["doc_id", "seed"])
+def unpacked(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First window and number of windows of packed runs."""
+    return spans >> 32, (spans & 0xFFFFFFFF) >> 1
 
 
 def emit_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs whose seed is repeated, with two hashes of all their bytes."""
-    names = ["doc_id", "first", "windows", "seed", "places", "same", "same2"]
+    """Every run of windows that name the same seed, with a hash of all its bytes."""
     for batch in batches:
+        ids = batch.column(0).to_numpy(zero_copy_only=False)
         for low, high in slabs(utf8(batch.column(1))[1]):
-            part, found = batch.slice(low, high - low), []
-            for row, text in long_texts(part):
+            found = [(np.zeros(0, np.int64),) * 4]
+            for row, text in long_texts(batch.slice(low, high - low)):
                 hashes, named = seeds(text)
                 first, count = window_runs(named)
-                known = np.isin(named[first], part.column(2)[row].values.to_numpy().view(np.uint64))
-                first, count = first[known], count[known]
-                ends = first + count + MATCH - 1
-                places = seed_places(hashes, named, first, count)
-                found.append((row, first, count, named[first], places, span_hashes(text, first, ends), span_hashes(text, first, ends, 1)))
-            yield rows_of(part, found, names)
+                same = span_hashes(text, first, first + count + MATCH - 1, 1)
+                again = seed_places(hashes, named, first, count) > 1
+                found.append((np.full(len(first), ids[low + row]), named[first].view(np.int64), same.view(np.int64), packed(first, count, again)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names=["doc_id", "seed", "same", "span"])
 
 
-def emit_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of the given runs: the first of its kind in the text, or already ``repeated``."""
-    names = ["doc_id", "first", "same", "same2", "repeated"]
+def emit_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of each text's listed runs, if any."""
     for batch in batches:
-        for low, high in slabs(utf8(batch.column(1))[1]):
-            part, found = batch.slice(low, high - low), []
-            for row, text in long_texts(part):
-                runs = part.column(2)[row].values
-                first, count = runs.field("first").to_numpy(), runs.field("windows").to_numpy()
-                at = np.sort(np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum()))
-                one, two = span_hashes(text, at, at + MATCH), span_hashes(text, at, at + MATCH, 1)
-                again = np.ones(len(at), np.int64)
-                again[np.unique(one, return_index=True)[1]] = 0
-                found.append((row, at, one, two, again))
-            yield rows_of(part, found, names)
+        data, offsets = utf8(batch.column(1))
+        ids, seed, starts, parts = [], [], [], []
+        for row in np.flatnonzero(batch.column(2).is_valid()).tolist():
+            runs = batch.column(2)[row].values
+            first, count = unpacked(runs.field("span").to_numpy())
+            text = data[offsets[row] : offsets[row + 1]].tobytes()
+            parts += [text[f : f + n + MATCH - 1] for f, n in zip(first.tolist(), count.tolist(), strict=True)]
+            ids += [batch.column(0)[row].as_py()] * len(first)
+            seed.append(runs.field("seed").to_numpy())
+            starts.append(first)
+        if ids:
+            columns = [pa.array(ids, pa.int64()), pa.array(np.concatenate(seed)), pa.array(np.concatenate(starts)), pa.array(parts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "seed", "first", "data"])
 
 
 def covered(first: np.ndarray, count: np.ndarray, size: int) -> np.ndarray:
@@ -141,7 +128,7 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
             text, runs = data[offsets[row] : offsets[row + 1]], batch.column(2)[row]
             if runs.is_valid:
-                out = covered(runs.values.field("first").to_numpy(), runs.values.field("windows").to_numpy(), len(text))
+                out = covered(*unpacked(runs.values.to_numpy()), len(text))
                 removed.append(int(out.sum()))
                 spans.append(int(out[0]) + int((out[1:] & ~out[:-1]).sum()))
                 text = text[~out]
@@ -162,37 +149,38 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def repeated_windows(runs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``span`` of the windows of the given runs' bytes that also start earlier.
+
+    Equal windows name the same seed, so after one shuffle by seed they are all in one place.
+    """
+    # A few bytes make many windows, so the partitions must not be merged by their size.
+    dealt = runs.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "seed")
+    starts = F.sequence(F.lit(1), F.length("data") - (MATCH - 1))
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.substring("data", i, MATCH)))
+    windows = dealt.select("seed", "doc_id", "first", F.posexplode(hashes).alias("place", "window"))
+    windows = windows.select("seed", "doc_id", "window", (F.col("first") + F.col("place")).alias("at"))
+    nth = F.rank().over(Window.partitionBy("seed", "window").orderBy("doc_id", "at"))
+    later = windows.withColumn("nth", nth).where("nth > 1")
+    # Neighbours differ from their rank by the same number.
+    row = F.dense_rank().over(Window.partitionBy("seed", "doc_id").orderBy("at"))
+    joined = later.withColumn("stretch", F.col("at") - row).groupBy("seed", "doc_id", "stretch").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    return joined.select("doc_id", (F.shiftleft("first", 32) + 2 * (F.col("last") - F.col("first") + 1)).alias("span"))
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``first`` and ``windows`` of runs of windows that also start earlier."""
-    found = docs.mapInArrow(emit_seeds, "doc_id bigint, seed bigint")
-    repeated = found.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    hits = saved(found.join(repeated, "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")))
-
-    runs = saved(
-        docs.join(hits, "doc_id").select("doc_id", "text", "seeds").mapInArrow(
-            emit_runs, "doc_id bigint, first bigint, windows bigint, seed bigint, places bigint, same bigint, same2 bigint"
-        )
-    )
-    place = F.struct("doc_id", "first")
-    kinds = saved(
-        runs.groupBy("same", "same2").agg(F.min(place).alias("origin"), F.min("seed").alias("seed"), F.min("windows").alias("windows"), F.min("places").alias("places"))
-    )
-    copies = runs.join(kinds.select("same", "same2", "origin"), ["same", "same2"]).where(place > F.col("origin"))
-
-    # A run repeats parts of itself only if its seed stands in it more than once.
-    unlike = kinds.groupBy("seed").agg(F.count("*").alias("kinds"))
-    open_ = kinds.join(unlike, "seed").where("kinds > 1 or places > 1")
-    open_ = open_.groupBy("origin.doc_id").agg(F.collect_list(F.struct("origin.first", "windows")).alias("runs"))
-    windows = saved(
-        docs.join(open_, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-            emit_windows, "doc_id bigint, first bigint, same bigint, same2 bigint, repeated bigint"
-        )
-    )
-    fresh = windows.where("repeated = 0")
-    earliest = fresh.groupBy("same", "same2").agg(F.min(place).alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = fresh.join(earliest, ["same", "same2"]).where(place > F.col("origin")).select("doc_id", "first")
-    single = later.union(windows.where("repeated = 1").select("doc_id", "first")).withColumn("windows", F.lit(1).cast("long"))
-    return copies.select("doc_id", "first", "windows").union(single)
+    """``doc_id`` and packed ``span`` of runs of windows that also start earlier."""
+    runs = docs.mapInArrow(emit_runs, "doc_id bigint, seed bigint, same bigint, span bigint")
+    nth = F.rank().over(Window.partitionBy("seed", "same").orderBy("doc_id", "span"))
+    by_seed = Window.partitionBy("seed")
+    met = runs.withColumn("nth", nth).withColumn("unlike", F.min("same").over(by_seed) != F.max("same").over(by_seed))
+    # The first of its kind is open if it may share windows with another kind or with itself.
+    open_seed = F.when(F.col("nth") == 1, F.col("seed")).alias("open_seed")
+    found = saved(met.where("nth > 1 or unlike or span % 2 = 1").select("doc_id", "span", open_seed))
+
+    open_ = found.where("open_seed is not null").groupBy("doc_id").agg(F.collect_list(F.struct(F.col("open_seed").alias("seed"), "span")).alias("runs"))
+    parts = docs.join(open_, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(emit_bytes, "doc_id bigint, seed bigint, first bigint, data binary")
+    return found.where("open_seed is null").select("doc_id", "span").union(repeated_windows(parts))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -205,6 +193,6 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Ids must be unique; other columns are not read.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    removed = repeated_runs(docs.where("text is not null")).groupBy("doc_id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    removed = repeated_runs(docs).groupBy("doc_id").agg(F.collect_list("span").alias("runs"))
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary"
     return docs.join(removed, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(cut_texts, schema)

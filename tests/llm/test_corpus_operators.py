@@ -199,6 +199,13 @@ def test_repeated_bytes_match_brute_force(spark):
         assert (found[i]["n_removed"], found[i]["n_spans"]) == (len(gone), len([k for k in gone if k - 1 not in gone]))
 
 
+def test_repeated_windows_beside_an_edit_travel_as_few_rows(spark):
+    text = prose(92, 100)
+    docs = documents(spark, [(1, text, "a"), (2, f"{text[:400]}#{text[401:]}", "a")]).select("doc_id", "text")
+    spans = repeated_spans.repeated_runs(docs).where("doc_id = 2").count()
+    assert 0 < spans <= len(text) // 20
+
+
 def test_surrogates_are_consistent_distinct_and_alike(spark):
     private = "Anna Schmidt (anna.s@mail.com, +1 (377) 555-0271) paid with 2390409500648960 from 97.51.17.173."
     rows = [*ODD, (30, private, "a"), (31, "Mail anna.s@mail.com or Иван Петров, token = \"" + "0a" * 20 + '"', "a")]
