@@ -61,7 +61,8 @@ def component_forecast(spark: SparkSession, data_dir: str, horizon: int = 24, da
         F.col("aid").isNotNull() & F.col("cid").isNotNull() & F.col("on").isNotNull() & is_finite("dvalue")
     )
     hour = F.floor(F.unix_micros(ms_instant("on")) / F.lit(3_600_000_000)).cast("long")
-    hourly = m.groupBy(*KEYS, hour.alias("__h")).agg(F.avg("dvalue").alias("__mean"))
+    # Used five times below, so the readings are decoded and averaged only once.
+    hourly = stored(m.groupBy(*KEYS, hour.alias("__h")).agg(F.avg("dvalue").alias("__mean")), "hourly-means")
     last = hourly.groupBy(*KEYS).agg(F.max("__h").alias("__last"))
     recent = hourly.join(last, KEYS).where(F.col("__h") > F.col("__last") - days * 24)
     profile = recent.groupBy(*KEYS, (F.col("__h") % 24).alias("__hod")).agg(F.avg("__mean").alias("__p"))
