@@ -3,7 +3,7 @@
 ``running_max_before`` is a prefix maximum over a log partition, computed blockwise:
 per-block maxima are combined over the small table of blocks, then each block finishes
 its own rows. ``ewma`` evaluates the recurrence ``e = a*x + (1-a)*e_prev`` as affine maps:
-every (key, hour, chunk) segment computes its local part with a bounded window, segment
+every (key, day, chunk) segment computes its local part with a bounded window, segment
 summaries are folded over the previous segments of the key (decay makes older segments
 vanish below double precision, which bounds the fold), and rows are finished with a join.
 """
@@ -51,7 +51,7 @@ def ewma(
 
     The first row's average is its value; each later row's is ``alpha*value +
     (1-alpha)*previous``. ``time_col`` (TIMESTAMP or TIMESTAMP_NTZ, the first ``order``
-    column) defines the hourly segments.
+    column) defines the daily segments.
     """
     keys = list(keys)
     d = 1.0 - alpha
@@ -60,15 +60,15 @@ def ewma(
     # Rows per segment, so that d ** -chunk stays far from overflow.
     chunk = max(1, min(_CHUNK, int(300.0 / -math.log10(d)))) if 0 < d < 1 else _CHUNK
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time_col).cast("timestamp_ntz"))
-    hour = F.floor(micros / F.lit(3_600_000_000)).cast("long")
+    day = F.floor(micros / F.lit(86_400_000_000)).cast("long")
     ordered = [F.col(c) for c in order]
-    rows = df.withColumn("__hour", hour)
-    rn = F.row_number().over(Window.partitionBy(*keys, "__hour").orderBy(*ordered))
+    rows = df.withColumn("__day", day)
+    rn = F.row_number().over(Window.partitionBy(*keys, "__day").orderBy(*ordered))
     rows = rows.withColumn("__rn", rn)
     rows = rows.withColumn("__sub", F.floor((F.col("__rn") - 1) / chunk).cast("long")).withColumn(
         "__j", ((F.col("__rn") - 1) % chunk + 1).cast("int")
     )
-    seg = [*keys, "__hour", "__sub"]
+    seg = [*keys, "__day", "__sub"]
     run = Window.partitionBy(*seg).orderBy("__j").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scaled = F.lit(alpha) * F.col(value) * F.pow(F.lit(d), -F.col("__j"))
     rows = rows.withColumn("__L", F.pow(F.lit(d), F.col("__j")) * F.sum(scaled).over(run))
@@ -77,7 +77,7 @@ def ewma(
         F.max_by("__L", "__j").alias("__Llast"),
         F.min_by(F.col(value), "__j").alias("__x0"),
     )
-    by_key = Window.partitionBy(*keys).orderBy("__hour", "__sub")
+    by_key = Window.partitionBy(*keys).orderBy("__day", "__sub")
     prev = by_key.rowsBetween(-horizon, -1)
     summary = summary.select(
         *seg,
@@ -94,7 +94,7 @@ def ewma(
     seg_in = summary.select(*seg, e_in.alias("__Ein"))
     joined = rows.join(seg_in, seg)
     result = F.pow(F.lit(d), F.col("__j")) * F.col("__Ein") + F.col("__L")
-    return joined.withColumn(out, result).drop("__hour", "__rn", "__sub", "__j", "__L", "__Ein")
+    return joined.withColumn(out, result).drop("__day", "__rn", "__sub", "__j", "__L", "__Ein")
 
 
 def _neighbour_in_order(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtables.functions.scalars import is_finite, ms_instant
+from streamtables.operators.runs import stored
 from streamtables.operators.sequences import (
     ewma,
     next_in_order,
@@ -73,7 +74,8 @@ def moving_average(spark: SparkSession, data_dir: str, minutes: int = 10) -> Dat
 
 def ewma_smoothing(spark: SparkSession, data_dir: str, alpha: float = 0.2) -> DataFrame:
     """Exponentially weighted moving average per component, weight ``alpha`` on the newest."""
-    r = numeric_readings(spark, data_dir).select("partition", "offset", "aid", "cid", "ts", "dvalue")
+    # Summed up and then finished, so the readings are decoded only once.
+    r = stored(numeric_readings(spark, data_dir).select("partition", "offset", "aid", "cid", "ts", "dvalue"), "numeric-readings")
     out = ewma(r, KEYS, ["ts", "offset", "partition"], "ts", "dvalue", alpha)
     return out.select("partition", "offset", "aid", "cid", "ts", "ewma")
 

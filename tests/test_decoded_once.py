@@ -34,6 +34,7 @@ def topics(spark, tmp_path_factory):
     "query",
     [
         models.component_forecast,
+        series.ewma_smoothing,
     ],
 )
 def test_topic_is_decoded_once(spark, topics, query):
