@@ -35,6 +35,7 @@ def topics(spark, tmp_path_factory):
     [
         models.component_forecast,
         series.ewma_smoothing,
+        registry.readings_component_version,
     ],
 )
 def test_topic_is_decoded_once(spark, topics, query):
