@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtables.functions.scalars import is_finite
+from streamtables.operators.runs import stored
 from streamtables.queries.registry import readings_component_version
 
 #: The base unit of each other unit, and how its values are converted.
@@ -78,4 +79,5 @@ def account_energy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = in_base_units(readings_component_version(spark, data_dir).where(is_finite("dvalue")))
     power = readings.where("base_unit = 'Watt' AND aid IS NOT NULL AND cid IS NOT NULL")
-    return energy_by_day(power.select("aid", "cid", "on", "offset", "partition", F.col("base_value").alias("watts")))
+    # Each span of readings meets summaries of the others, so they are joined to their units only once.
+    return energy_by_day(stored(power.select("aid", "cid", "on", "offset", "partition", F.col("base_value").alias("watts")), "power-readings"))

@@ -36,6 +36,7 @@ def topics(spark, tmp_path_factory):
         models.component_forecast,
         series.ewma_smoothing,
         registry.readings_component_version,
+        energy.account_energy_daily,
     ],
 )
 def test_topic_is_decoded_once(spark, topics, query):
