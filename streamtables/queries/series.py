@@ -159,7 +159,8 @@ def hourly_resample_ffill(
     r = metrics(spark, data_dir).where(
         F.col("aid").isNotNull() & F.col("cid").isNotNull() & F.col("on").isNotNull() & is_finite("dvalue")
     )
-    r = r.select(*KEYS, "on", "offset", "partition", "dvalue")
+    # Read three times below, so the readings are decoded only once.
+    r = stored(r.select(*KEYS, "on", "offset", "partition", "dvalue"), "numeric-readings")
     # A reading counts inside hour floor(on); it is the value of every hour whose end is at
     # or after it, the first being ceil(on) - 1. Earlier readings seed the first hour.
     count_h = F.floor(F.col("on") / hour_ms).cast("long")

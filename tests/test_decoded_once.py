@@ -37,6 +37,7 @@ def topics(spark, tmp_path_factory):
         series.ewma_smoothing,
         registry.readings_component_version,
         energy.account_energy_daily,
+        series.hourly_resample_ffill,
     ],
 )
 def test_topic_is_decoded_once(spark, topics, query):
