@@ -38,6 +38,7 @@ def topics(spark, tmp_path_factory):
         registry.readings_component_version,
         energy.account_energy_daily,
         series.hourly_resample_ffill,
+        readings.arrival_delay_stats,
     ],
 )
 def test_topic_is_decoded_once(spark, topics, query):
