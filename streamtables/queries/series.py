@@ -83,7 +83,8 @@ def ewma_smoothing(spark: SparkSession, data_dir: str, alpha: float = 0.2) -> Da
 def component_silence(spark: SparkSession, data_dir: str, gap_ms: int = 3_600_000) -> DataFrame:
     """Gaps longer than ``gap_ms`` between consecutive readings of a component."""
     r = metrics(spark, data_dir).where(F.col("aid").isNotNull() & F.col("cid").isNotNull() & F.col("on").isNotNull())
-    r = r.select(*KEYS, "on")
+    # Each hour's readings meet a summary of the other hours; both come from one decoding.
+    r = stored(r.select(*KEYS, "on"), "reading-times")
     r = previous_in_order(r, KEYS, [F.col("on")], {"__prev": "on"}, _ms_hour())
     gaps = r.where((F.col("on") - F.col("__prev")) > gap_ms)
     return gaps.select(

@@ -39,6 +39,7 @@ def topics(spark, tmp_path_factory):
         energy.account_energy_daily,
         series.hourly_resample_ffill,
         readings.arrival_delay_stats,
+        series.component_silence,
     ],
 )
 def test_topic_is_decoded_once(spark, topics, query):
