@@ -8,7 +8,7 @@ import json
 
 import pytest
 
-from streamtables.queries import energy, models, readings, registry, series
+from streamtables.queries import energy, models, readings, registry, series, subscriptions, windows
 
 ENVELOPE = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 START = 1_761_400_000_000
@@ -46,3 +46,74 @@ def test_topic_is_decoded_once(spark, topics, query):
     found = query(spark, topics)
     assert found.count() > 0
     assert not [f for f in found.inputFiles() if "metric_messages" in f]
+
+
+@pytest.mark.parametrize(
+    "query, costly",
+    [
+        (windows.component_sessions, "convert_timezone("),
+        (windows.component_sliding_avg, "convert_timezone("),
+        (registry.stale_components, "convert_timezone("),
+        (registry.change_followup_readings, "AS __at"),
+        (readings.clock_skew_readings, "systemon, \\A"),
+    ],
+)
+def test_costly_columns_are_computed_once(spark, topics, query, costly, capsys):
+    query(spark, topics).explain()
+    assert capsys.readouterr().out.count(costly) == 1
+
+
+def test_channels_are_dealt_out_from_stored_messages(spark, topics, monkeypatch):
+    write, sources = subscriptions.write_channels, []
+    monkeypatch.setattr(subscriptions, "write_channels", lambda df, path: (sources.extend(df.inputFiles()), write(df, path)))
+    assert subscriptions.component_split(spark, topics).count() == 4
+    assert sources and not [f for f in sources if "metric_messages" in f]
+
+
+@pytest.fixture(scope="module")
+def subscribed(spark, tmp_path_factory):
+    """One component with a message an hour, and two subscriptions with a gap of two hours."""
+    path = tmp_path_factory.mktemp("subscribed")
+    aid, cid = "00000000-0000-0000-0000-00000000000a", "00000000-0000-0000-0000-00000000000c"
+    day = dt.datetime(2025, 10, 25)
+    hours = [day + dt.timedelta(hours=h) for h in range(7)]
+    body = json.dumps({"aid": aid, "cid": cid, "dataType": "Number", "value": "1", "on": START, "systemon": START}).encode()
+    rows = [(None, body, "metrics", 0, i, at + dt.timedelta(minutes=30)) for i, at in enumerate(hours)]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{path}/metric_messages.parquet")
+    request = json.dumps({"service": "metrics", "components": [[aid, cid]]})
+    requests = [(1, "x", "p", request, hours[0], hours[2]), (2, "y", "p", request, hours[4], hours[6])]
+    schema = "request_id bigint, connection_id string, principal string, message string, received_at timestamp, closed_at timestamp"
+    spark.createDataFrame(requests, schema).write.parquet(f"{path}/subscription_requests.parquet")
+    spark.createDataFrame([("p", aid)], "principal string, aid string").write.parquet(f"{path}/account_grants.parquet")
+    return str(path)
+
+
+@pytest.mark.parametrize(
+    "query, offsets",
+    [
+        (subscriptions.subscription_feed, [0, 1, 4, 5]),
+        (subscriptions.feed_backfill, [2, 3]),
+        (subscriptions.principal_delivery_audit, None),
+    ],
+)
+def test_subscribers_are_served_by_one_decoding(spark, subscribed, query, offsets):
+    found = query(spark, subscribed)
+    assert not [f for f in found.inputFiles() if "metric_messages" in f]
+    if offsets is None:
+        assert [(r.messages, r.requests) for r in found.collect()] == [(4, 2)]
+    else:
+        assert sorted(r.src_offset for r in found.collect()) == offsets
+
+
+def test_sessions_of_a_busy_component_are_ordered_by_summaries(spark, tmp_path, capsys):
+    """Gaps of exactly 30 minutes join a session, longer ones split it."""
+    minutes = [0, 1, 29, 59, 89, 120, 149, 150, 181]
+    at = dt.datetime(2025, 10, 25)
+    bodies = [{"aid": "a", "cid": "c", "dataType": "Number", "value": "x" if m == 1 else "1", "on": START + m * 60_000} for m in minutes]
+    rows = [(None, json.dumps(b).encode(), "metrics", 0, i, at) for i, b in enumerate(bodies)]
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{tmp_path}/metric_messages.parquet")
+    found = windows.component_sessions(spark, str(tmp_path))
+    sessions = [(r.readings, r.numeric, (r.session_end - r.session_start).seconds // 60) for r in found.orderBy("session_start").collect()]
+    assert sessions == [(5, 4, 119), (3, 3, 60), (1, 1, 30)]
+    found.explain()
+    assert "session_window" not in capsys.readouterr().out
