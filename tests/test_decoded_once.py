@@ -54,7 +54,7 @@ def test_topic_is_decoded_once(spark, topics, query):
         (windows.component_sessions, "convert_timezone("),
         (windows.component_sliding_avg, "convert_timezone("),
         (registry.stale_components, "convert_timezone("),
-        (registry.change_followup_readings, "AS __at"),
+        (registry.change_followup_readings, "__at, CASE WHEN"),
         (readings.clock_skew_readings, "systemon, \\A"),
     ],
 )
