@@ -8,6 +8,7 @@ import json
 
 import pytest
 
+from streamtables.operators.runs import stored
 from streamtables.queries import energy, models, readings, registry, series, subscriptions, windows
 
 ENVELOPE = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -117,3 +118,18 @@ def test_sessions_of_a_busy_component_are_ordered_by_summaries(spark, tmp_path,
     assert sessions == [(5, 4, 119), (3, 3, 60), (1, 1, 30)]
     found.explain()
     assert "session_window" not in capsys.readouterr().out
+
+
+def test_stored_rows_are_dealt_to_more_tasks_than_cores(spark, tmp_path):
+    """Each task writes one file. The session's setting is kept if there is one, and left unset if not."""
+    setting = "spark.sql.files.minPartitionNum"
+    spark.range(64).repartition(16).write.parquet(f"{tmp_path}/ids")
+    ids = spark.read.parquet(f"{tmp_path}/ids")
+    assert len(stored(ids, "ids").inputFiles()) == 16
+    assert spark.conf.get(setting, None) is None
+    spark.conf.set(setting, "1")
+    try:
+        assert len(stored(spark.read.parquet(f"{tmp_path}/ids"), "ids").inputFiles()) == 1
+        assert spark.conf.get(setting) == "1"
+    finally:
+        spark.conf.unset(setting)
